@@ -101,6 +101,10 @@ def customers_without_orders(customers: DataFrame, orders: DataFrame) -> DataFra
     ).select("customer_id", name_or_null(F.col("first_name"), F.col("last_name")).alias("customer_name"))
 
 
+READ_ORDER_HEADERS_SQL = "SELECT * FROM order_headers"
+
+READ_ORDER_LINES_SQL = "SELECT * FROM order_lines"
+
 ORDER_INVOICE_SQL = (
     sql.WITH_PRICED_LINES
     + """
