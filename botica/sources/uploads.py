@@ -27,6 +27,42 @@ def split_fields(line: Column) -> Column:
     return F.transform(fields, lambda f: F.nullif(F.regexp_replace(f, _MASK, ";"), F.lit("")))
 
 
+def upload_lines(files: DataFrame) -> DataFrame:
+    """Numbered lines of whole upload files: ``file_name, line_no, line``.
+
+    ``files`` holds one row per file with its text in ``value`` and its path
+    in ``path`` (as read with ``wholetext``). Lines are split on newlines and
+    numbered from 1; a carriage return before a newline stays on its line and
+    is stripped by the parser. A final newline does not add an empty line.
+    Works on batch and streaming DataFrames alike.
+    """
+    text = F.regexp_replace(F.col("value"), r"\n\z", "")
+    return files.select(
+        F.regexp_extract(F.col("path"), r"([^/]*)\z", 1).alias("file_name"),
+        F.posexplode(F.split(text, r"\n", -1)).alias("_pos", "line"),
+    ).select("file_name", (F.col("_pos") + 1).cast("int").alias("line_no"), "line")
+
+
+def read_upload_files(spark, path: str) -> DataFrame:
+    """Customer upload files in a folder, as numbered lines.
+
+    Each file is read whole, so line numbers follow the file; upload files are
+    small, and many files are read in parallel.
+    """
+    files = spark.read.format("text").option("wholetext", "true").load(path)
+    files = files.select("value", F.col("_metadata.file_path").alias("path"))
+    return upload_lines(files)
+
+
+def read_upload_files_stream(spark, path: str, max_files: int | None = None) -> DataFrame:
+    """Customer upload files as they land in a folder, as numbered lines."""
+    reader = spark.readStream.format("text").option("wholetext", "true")
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    files = reader.load(path).select("value", F.col("_metadata.file_path").alias("path"))
+    return upload_lines(files)
+
+
 def parse_customer_uploads(uploads: DataFrame) -> DataFrame:
     """One row per distinct (file, line number) after the header, with typed fields.
 

@@ -100,3 +100,23 @@ def test_duplicate_customers_ignore_formatting(spark):
     )
     (row,) = cust.duplicate_customers(customers).collect()
     assert (row.national_key, row.customer_ids, row.variants) == ("12", [1, 2, 3], [" 1 2", "0012", "12"])
+
+
+def test_upload_files_round_trip(spark, tmp_path):
+    from botica.sources.uploads import read_upload_files
+
+    # made-up upload files
+    files = {
+        "x1.csv": ["﻿" + HEADER, "007;Ana;Ruiz;1;a@x.test;NORMAL", '9;"Lu; hijo";;;;', ""],
+        "x2.csv": [HEADER, "5;b;;;;"],
+    }
+    for name, lines in files.items():
+        (tmp_path / name).write_bytes(("\r\n".join(lines) + "\r\n").encode("utf-8"))
+    got = sorted(tuple(r) for r in read_upload_files(spark, str(tmp_path)).collect())
+    want = sorted(
+        (name, i + 1, line + "\r") for name, lines in files.items() for i, line in enumerate(lines)
+    )
+    assert got == want
+    parsed = {(r.file_name, r.line_no): r for r in parse_customer_uploads(read_upload_files(spark, str(tmp_path))).collect()}
+    assert parsed[("x1.csv", 2)].national_id == "007" and parsed[("x1.csv", 2)].standing == "NORMAL"
+    assert parsed[("x1.csv", 4)].reject_reason == "blank"
