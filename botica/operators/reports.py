@@ -94,11 +94,21 @@ def least_ordered_product(lines: DataFrame, products: DataFrame, k: int = 1) ->
     )
 
 
-def customers_without_orders(customers: DataFrame, orders: DataFrame) -> DataFrame:
-    """Stored customers with no order of any status."""
-    return customers.join(
+def customers_without_orders(customers: DataFrame, orders: DataFrame, as_coded: bool = False) -> DataFrame:
+    """Stored customers with no order of any status.
+
+    With ``as_coded`` every order without a customer also yields a
+    ``(null, null)`` row, as the original outer-join report did.
+    """
+    result = customers.join(
         orders.where(F.col("customer_id").isNotNull()).select("customer_id"), "customer_id", "left_anti"
     ).select("customer_id", name_or_null(F.col("first_name"), F.col("last_name")).alias("customer_name"))
+    if as_coded:
+        orphans = orders.where(F.col("customer_id").isNull()).select(
+            F.lit(None).cast("bigint").alias("customer_id"), F.lit(None).cast("string").alias("customer_name")
+        )
+        result = result.unionByName(orphans)
+    return result
 
 
 READ_ORDER_HEADERS_SQL = "SELECT * FROM order_headers"

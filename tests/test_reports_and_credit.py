@@ -120,3 +120,12 @@ def test_equivalence_classes_follow_families_transitively(spark):
     )
     got = {r.product_id: (r.class_id, r.class_size) for r in catalog.product_equivalence_classes(products, links).collect()}
     assert got == {1: (1, 4), 2: (1, 4), 3: (1, 4), 4: (1, 4), 5: (5, 2), 6: (5, 2), 7: (7, 1)}
+
+
+def test_customers_without_orders_as_coded_keeps_orphan_orders(spark):
+    customers = seed_customers(spark)
+    orders = table(spark, "order_headers", [(1, 1, None, None, None), (2, None, None, None, None), (3, None, None, None, None)])
+    plain = reports.customers_without_orders(customers, orders).collect()
+    coded = reports.customers_without_orders(customers, orders, as_coded=True).collect()
+    assert len(plain) == 9 and len(coded) == 11
+    assert sum(1 for r in coded if r.customer_id is None and r.customer_name is None) == 2
