@@ -111,35 +111,56 @@ def inserted_lines(changes: DataFrame, stored_lines: DataFrame) -> DataFrame:
     return batch.join(stored_lines.select("line_id"), "line_id", "left_anti").select(*LINE_COLUMNS)
 
 
-def refresh_order_totals(
-    orders: DataFrame, lines: DataFrame, new_lines: DataFrame, rates: DataFrame
-) -> tuple[DataFrame, DataFrame]:
-    """Recompute totals of the orders a batch of new lines touches, from all their lines.
+def refreshed_orders(orders: DataFrame, lines: DataFrame, new_lines: DataFrame, rates: DataFrame) -> DataFrame:
+    """Orders with ``new_total`` recomputed where a batch of new lines touches them.
 
-    Returns the new orders snapshot and one update change per touched order
-    (``order_before``, ``order_after``). Other orders keep their totals; only
-    the touched orders' lines are aggregated.
+    Only the touched orders' lines (stored and new) are priced and summed;
+    ``touched`` marks them. Other orders carry a null ``new_total``.
     """
     touched = new_lines.select("order_id").distinct().join(orders.select("order_id"), "order_id", "left_semi")
     all_lines = lines.select(*LINE_COLUMNS).unionByName(new_lines.select(*LINE_COLUMNS))
     relevant = all_lines.join(touched, "order_id", "left_semi")
     sums = order_line_sums(price_order_lines(relevant, rates))
-    joined = orders.join(sums, "order_id", "left")
-    snapshot = joined.select(
+    return orders.join(sums, "order_id", "left").select(
+        *ORDER_COLUMNS,
+        F.col("_sum").alias("new_total"),
+        F.col("_lines").isNotNull().alias("touched"),
+    )
+
+
+def refreshed_snapshot(refreshed: DataFrame) -> DataFrame:
+    """The orders snapshot from :func:`refreshed_orders`."""
+    return refreshed.select(
         "order_id",
         "customer_id",
-        F.when(F.col("_lines").isNotNull(), F.col("_sum")).otherwise(F.col("total")).alias("total"),
+        F.when(F.col("touched"), F.col("new_total")).otherwise(F.col("total")).alias("total"),
         "order_date",
         "status",
     )
-    changes = joined.where(F.col("_lines").isNotNull()).select(
+
+
+def refreshed_changes(refreshed: DataFrame) -> DataFrame:
+    """One update change (``order_before``, ``order_after``) per touched order."""
+    return refreshed.where(F.col("touched")).select(
         F.lit("UPDATE").alias("op"),
         F.struct(*ORDER_COLUMNS).alias("order_before"),
         F.struct(
-            "order_id", "customer_id", F.col("_sum").alias("total"), "order_date", "status"
+            "order_id", "customer_id", F.col("new_total").alias("total"), "order_date", "status"
         ).alias("order_after"),
     )
-    return snapshot, changes
+
+
+def refresh_order_totals(
+    orders: DataFrame, lines: DataFrame, new_lines: DataFrame, rates: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """Recompute totals of the orders a batch of new lines touches, from all their lines.
+
+    Returns the new orders snapshot and one update change per touched order
+    (``order_before``, ``order_after``). Other orders keep their totals; only
+    the touched orders' lines are aggregated.
+    """
+    refreshed = refreshed_orders(orders, lines, new_lines, rates)
+    return refreshed_snapshot(refreshed), refreshed_changes(refreshed)
 
 
 def stale_order_totals(orders: DataFrame, priced_lines: DataFrame) -> DataFrame:
