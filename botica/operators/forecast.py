@@ -154,3 +154,24 @@ def product_demand_forecast(monthly: DataFrame, months: int = HISTORY_MONTHS) ->
         (F.col("sy") / F.lit(n)).alias("mean_monthly_units"),
         slope.alias("trend_per_month"),
     )
+
+
+def stock_reorder_list(forecasts: DataFrame, products: DataFrame) -> DataFrame:
+    """Products whose stock does not cover next month's forecast, with the units to buy.
+
+    A missing stock counts as none in store; the shortfall is rounded up to
+    whole units.
+    """
+    stock = F.coalesce(F.col("stock"), F.lit(0)).cast("double")
+    return (
+        forecasts.join(products.select("product_id", "name", "stock"), "product_id")
+        .where(F.col("forecast_units") > stock)
+        .select(
+            "product_id",
+            "name",
+            "stock",
+            "forecast_month",
+            "forecast_units",
+            F.ceil(F.col("forecast_units") - stock).cast("bigint").alias("shortfall"),
+        )
+    )

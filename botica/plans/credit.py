@@ -76,3 +76,10 @@ def installments_due_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpaid installments falling due per month."""
     t = Tables(spark, data_dir)
     return ops.installments_due_by_month(ops.installment_schedule(_grants(t)))
+
+
+def customer_credit_position(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credit report per customer: credits, installments, unpaid amount and due dates."""
+    t = Tables(spark, data_dir)
+    grants = _grants(t)
+    return ops.customer_credit_position(grants, ops.installment_schedule(grants), t.customers)

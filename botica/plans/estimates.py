@@ -38,3 +38,10 @@ def product_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next month's forecast units per product."""
     t = Tables(spark, data_dir)
     return forecast.product_demand_forecast(forecast.monthly_units(t.valid_orders, t.valid_lines))
+
+
+def stock_reorder_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products to reorder: stock below next month's forecast demand."""
+    t = Tables(spark, data_dir)
+    forecasts = forecast.product_demand_forecast(forecast.monthly_units(t.valid_orders, t.valid_lines))
+    return forecast.stock_reorder_list(forecasts, t.products)

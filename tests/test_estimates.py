@@ -85,3 +85,16 @@ def test_forecast_follows_a_linear_trend(spark):
     assert got[7].forecast_month == dt.date(2024, 1, 1)
     assert abs(got[7].forecast_units - 46.0) < 1e-9
     assert got[8].forecast_units >= 0 and got[8].last_month_units == 5.0
+
+
+def test_reorder_list_matches_brute_force(spark):
+    forecasts = spark.createDataFrame(
+        [(1, dt.date(2024, 1, 1), 10.2), (2, dt.date(2024, 1, 1), 3.0), (3, dt.date(2024, 1, 1), 0.5)],
+        "product_id bigint, forecast_month date, forecast_units double",
+    )
+    products = table(
+        spark, "products",
+        [(1, "a", 4, None, None, None), (2, "b", 3, None, None, None), (3, "c", None, None, None, None)],
+    )
+    got = {r.product_id: r.shortfall for r in forecast.stock_reorder_list(forecasts, products).collect()}
+    assert got == {1: 7, 3: 1}
