@@ -7,7 +7,7 @@ from decimal import Decimal as D
 
 from pyspark.sql import functions as F
 
-from botica.operators import approx, forecast, pricing
+from botica.operators import approx, forecast
 from botica.plans import estimates
 from botica.sources.tables import Tables
 from tests.builders import table
