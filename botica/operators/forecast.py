@@ -102,11 +102,14 @@ def score_risk(features: DataFrame, scaler, model) -> DataFrame:
     )
 
 
-def standing_risk_model(customers: DataFrame, order_totals: DataFrame, lines: DataFrame) -> DataFrame:
-    """Every customer's estimated chance of being in arrears, trained on stored standings."""
-    feats = customer_features(customers, order_totals, lines).cache()
-    scaler, model = fit_risk_model(feats)
-    return score_risk(feats, scaler, model)
+def standing_risk_model(features: DataFrame) -> DataFrame:
+    """Every customer's estimated chance of being in arrears, trained on stored standings.
+
+    ``features`` comes from :func:`customer_features`; store it first (it is
+    read once to fit and once to score).
+    """
+    scaler, model = fit_risk_model(features)
+    return score_risk(features, scaler, model)
 
 
 def monthly_units(orders: DataFrame, lines: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from botica.operators import approx, forecast, pricing
+from botica.session import new_work_dir
 from botica.sources.tables import Tables
 
 
@@ -31,7 +32,9 @@ def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def standing_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's estimated chance of being in arrears."""
     t = Tables(spark, data_dir)
-    return forecast.standing_risk_model(t.customers, _order_totals(t), t.valid_lines)
+    out = new_work_dir(spark, "standing_risk_model")
+    forecast.customer_features(t.customers, _order_totals(t), t.valid_lines).write.parquet(f"{out}/features")
+    return forecast.standing_risk_model(spark.read.parquet(f"{out}/features"))
 
 
 def product_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
