@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from botica import schemas
 from botica.functions import sql
+from botica.functions.running import running_sums
 from botica.functions.time import month_start
 
 
@@ -158,34 +159,21 @@ def sales_rollup(orders: DataFrame, priced_lines: DataFrame) -> DataFrame:
 def running_customer_debt(order_totals: DataFrame) -> DataFrame:
     """Each customer's running unpaid balance over their unpaid orders in date order.
 
-    A prefix sum in two levels so that no window holds all orders of one
-    customer: totals per customer and day get a running sum over days (one
-    row per day, however busy the customer), and orders within a day get a
-    running sum over that day only.
+    The running sum is split across partitions (see
+    :func:`botica.functions.running.running_sums`), so a customer with a large
+    share of all orders never fills one task.
     """
     unpaid = order_totals.where(
         (F.col("status") == schemas.STATUS_UNPAID)
         & F.col("customer_id").isNotNull()
         & F.col("order_date").isNotNull()
     ).select("customer_id", "order_id", "order_date", "total")
-    daily = unpaid.groupBy("customer_id", "order_date").agg(F.sum("total").alias("_day"))
-    by_day = Window.partitionBy("customer_id").orderBy("order_date").rowsBetween(Window.unboundedPreceding, -1)
-    before_day = daily.select(
-        "customer_id", "order_date", F.coalesce(F.sum("_day").over(by_day), F.lit(0)).alias("_before")
-    )
-    in_day = Window.partitionBy("customer_id", "order_date").orderBy("order_id").rowsBetween(
-        Window.unboundedPreceding, 0
-    )
-    return (
-        unpaid.withColumn("_so_far", F.coalesce(F.sum("total").over(in_day), F.lit(0)))
-        .join(before_day, ["customer_id", "order_date"])
-        .select(
-            "customer_id",
-            "order_id",
-            "order_date",
-            "total",
-            (F.col("_before") + F.col("_so_far")).cast(schemas.SUM_AMOUNT).alias("running_owed"),
-        )
+    return running_sums(unpaid, "customer_id", ["order_date", "order_id"], "total").select(
+        "customer_id",
+        "order_id",
+        "order_date",
+        "total",
+        F.coalesce(F.col("running"), F.lit(0)).cast(schemas.SUM_AMOUNT).alias("running_owed"),
     )
 
 

@@ -100,3 +100,27 @@ def test_single_version_rows_drops_conflicting_keys(spark):
     ]
     got = single_version_rows(table(spark, "order_lines", rows), "line_id").collect()
     assert sorted(r.line_id for r in got) == [1, 3]
+
+
+def test_running_sums_split_across_partitions_match_a_window(spark):
+    import random
+
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from botica.functions.running import running_sums
+
+    rng = random.Random(5)
+    # one very large key, many small ones, and null values
+    rows = [(1 if i % 3 else rng.randint(2, 50), i, None if rng.random() < 0.1 else rng.randint(-5, 20)) for i in range(3000)]
+    df = spark.createDataFrame(rows, "k long, o long, v long").repartition(7)
+    got = {(r.k, r.o): (r.running, r.previous, r.rows_before) for r in running_sums(df, "k", ["o"], "v").collect()}
+    w = Window.partitionBy("k").orderBy("o")
+    want_df = df.select(
+        "k", "o",
+        F.sum("v").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("a"),
+        F.sum("v").over(w.rowsBetween(Window.unboundedPreceding, -1)).alias("b"),
+        (F.row_number().over(w) - 1).alias("c"),
+    )
+    want = {(r.k, r.o): (r.a, r.b, r.c) for r in want_df.collect()}
+    assert got == want
