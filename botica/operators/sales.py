@@ -89,6 +89,9 @@ def customer_order_summary(customers: DataFrame, order_totals: DataFrame, lines:
     )
 
 
+TOP_K_SLICES = 64
+
+
 def top_products_by_month(orders: DataFrame, lines: DataFrame, products: DataFrame, k: int = 10) -> DataFrame:
     """The k products with the most units per month; ties go to the lower product id.
 
@@ -101,8 +104,15 @@ def top_products_by_month(orders: DataFrame, lines: DataFrame, products: DataFra
         .groupBy(month_start(F.col("order_date")).alias("month_start"), "product_id")
         .agg(F.sum("quantity").cast("bigint").alias("units"))
     )
-    w = Window.partitionBy("month_start").orderBy(F.desc_nulls_last("units"), F.asc("product_id"))
-    ranked = monthly.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    # top k per month and product slice first, then per month among those
+    # candidates: a month with very many products never lands whole in one task
+    ranking = [F.desc_nulls_last("units"), F.asc("product_id")]
+    sliced = monthly.withColumn("_slice", F.pmod(F.xxhash64("product_id"), F.lit(TOP_K_SLICES)))
+    local = sliced.withColumn(
+        "_r", F.row_number().over(Window.partitionBy("month_start", "_slice").orderBy(*ranking))
+    ).where(F.col("_r") <= k)
+    w = Window.partitionBy("month_start").orderBy(*ranking)
+    ranked = local.drop("_slice", "_r").withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
     return ranked.join(products.select("product_id", "name"), "product_id", "left").select(
         "month_start", F.col("rank").cast("int").alias("rank"), "product_id", "name", "units"
     )
