@@ -37,3 +37,15 @@ def conflicting_rows(df: DataFrame, key: str) -> DataFrame:
 def one_row_per(df: DataFrame, key: str) -> DataFrame:
     """Drop repeated deliveries: one row per key, all columns kept."""
     return df.dropDuplicates([key])
+
+
+def rows_of_keys_matching(df: DataFrame, key: str, condition) -> DataFrame:
+    """All rows of the keys that have at least one row meeting ``condition``.
+
+    Validity of a key depends on all of its rows, so a selective filter on
+    another column cannot run before :func:`single_version_rows`; restricting
+    to the keys it touches can, and keeps a narrow lookup from resolving the
+    whole table.
+    """
+    keys = df.where(condition).select(key).distinct()
+    return df.join(keys, key, "left_semi")

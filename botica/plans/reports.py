@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from botica.functions.rows import rows_of_keys_matching, single_version_rows
 from botica.operators import pricing
 from botica.operators import reports as ops
 from botica.sources.tables import Tables, read_order_headers as _read_orders, read_order_lines as _read_lines
@@ -22,8 +24,15 @@ def read_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_invoice(spark: SparkSession, data_dir: str, order_id: int | None = None) -> DataFrame:
     """Invoice lines of every order (or one order): customer, product, quantity, total."""
     t = Tables(spark, data_dir)
-    priced = pricing.price_order_lines(t.valid_lines, t.rates)
-    return ops.order_invoice(t.valid_orders, priced, t.customers, t.products, order_id)
+    if order_id is None:
+        orders, lines = t.valid_orders, t.valid_lines
+    else:
+        # only the rows of this order's line ids are resolved, not the whole table
+        wanted = F.col("order_id") == order_id
+        orders = single_version_rows(t.order_headers.where(wanted), "order_id")
+        lines = single_version_rows(rows_of_keys_matching(t.order_lines, "line_id", wanted), "line_id")
+    priced = pricing.price_order_lines(lines, t.rates)
+    return ops.order_invoice(orders, priced, t.customers, t.products, order_id)
 
 
 def has_equivalent(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,3 +26,14 @@ def test_single_order_invoice_pushes_the_filter_to_the_scans(spark, data_root):
     df = reports.order_invoice(spark, os.path.join(data_root, "sf0.001"), order_id=1)
     text = df._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(order_id), EqualTo(order_id,1)]" in text
+
+
+def test_one_order_invoice_equals_the_full_invoice_filtered(spark, data_root):
+    from tests.oracle import rows_of_spark
+
+    folder = os.path.join(data_root, "odd")
+    full = reports.order_invoice(spark, folder)
+    some = [r.order_id for r in full.select("order_id").distinct().limit(5).collect()]
+    for order_id in some:
+        one = reports.order_invoice(spark, folder, order_id=order_id)
+        assert rows_of_spark(one) == rows_of_spark(full.where(full.order_id == order_id))
