@@ -1,0 +1,99 @@
+"""Per-line state for streamed order lines: which lines count toward their order.
+
+A line counts while all rows seen for its id are equal; a second, different
+row makes it conflict for good. The state per line id is therefore bounded:
+its first row and a conflict flag. Each change of a line's contribution
+(order, priced total) is emitted as a signed delta, so order totals can be
+kept by a plain streaming aggregation of the deltas, without re-reading
+stored lines.
+"""
+
+from __future__ import annotations
+
+import math
+import sys
+from decimal import Decimal
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import types as T
+
+from botica import schemas
+
+# The state function runs in Python workers, which may not have this package
+# installed; ship this module's functions with the job instead of by name.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+VERSION_COLUMNS = ["order_id", "product_id", "unit_price", "tax_rate", "quantity", "total"]
+_INTEGER = {"order_id", "product_id", "quantity"}
+
+STATE_SCHEMA = T.StructType(
+    [T.StructField(c, schemas.ORDER_LINES[c].dataType, True) for c in VERSION_COLUMNS]
+    + [
+        T.StructField("priced_total", schemas.AMOUNT, True),
+        T.StructField("conflict", T.BooleanType(), True),
+    ]
+)
+
+DELTA_SCHEMA = T.StructType(
+    [
+        T.StructField("order_id", T.LongType(), True),
+        T.StructField("d_sum", schemas.AMOUNT, True),
+        T.StructField("d_lines", T.IntegerType(), True),
+        T.StructField("d_priced", T.IntegerType(), True),
+    ]
+)
+
+
+DELTA_COLUMNS = [f.name for f in DELTA_SCHEMA.fields]
+
+
+def _value(name: str, v):
+    if v is None or v is pd.NA or (isinstance(v, float) and math.isnan(v)):
+        return None
+    if name in _INTEGER:
+        return int(v)
+    return v
+
+
+def _contribution(state):
+    if state is None or state[-1]:
+        return None
+    return state[0], state[-2]
+
+
+def _delta(contribution, sign: int) -> dict:
+    order_id, total = contribution
+    return {
+        "order_id": order_id,
+        "d_sum": None if total is None else total * Decimal(sign),
+        "d_lines": sign,
+        "d_priced": 0 if total is None else sign,
+    }
+
+
+def track_line(key, frames, state):
+    """Update one line id's state with its new rows and yield contribution deltas.
+
+    Rows carry the raw line columns and ``priced_total``. Exact copies change
+    nothing; a row differing from the first one marks the line as conflicting
+    and withdraws its contribution.
+    """
+    current = tuple(state.get) if state.exists else None
+    before = _contribution(current)
+    for frame in frames:
+        for row in frame.to_dict("records"):
+            version = tuple(_value(c, row[c]) for c in VERSION_COLUMNS)
+            if current is None:
+                current = version + (_value("priced_total", row["priced_total"]), False)
+            elif not current[-1] and version != tuple(current[: len(VERSION_COLUMNS)]):
+                current = current[:-1] + (True,)
+    state.update(current)
+    after = _contribution(current)
+    deltas = []
+    if before != after:
+        if before is not None:
+            deltas.append(_delta(before, -1))
+        if after is not None:
+            deltas.append(_delta(after, 1))
+    yield pd.DataFrame(deltas, columns=DELTA_COLUMNS)
