@@ -88,6 +88,4 @@ def customer_credit_position(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_statement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month-end statement per customer: unpaid orders and installments falling due, and the amount owed."""
     t = Tables(spark, data_dir)
-    totals = _order_totals(t)
-    grants = ops.credit_grants(totals, t.customers)
-    return ops.monthly_statement(totals, grants, ops.installment_schedule(grants))
+    return ops.monthly_statement(_order_totals(t), t.customers)
