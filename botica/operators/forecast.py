@@ -28,17 +28,17 @@ def normalized_standing(standing) -> F.Column:
     return F.upper(F.regexp_replace(F.trim(standing), r"\s+", " "))
 
 
-def customer_features(customers: DataFrame, order_totals: DataFrame, lines: DataFrame) -> DataFrame:
-    """Ordering and payment history per customer, one row per stored customer."""
-    per_order = lines.groupBy("order_id").agg(
-        F.count(F.lit(1)).alias("_lines"), F.coalesce(F.sum("quantity"), F.lit(0)).alias("_units")
-    )
+def customer_features(customers: DataFrame, order_totals: DataFrame) -> DataFrame:
+    """Ordering and payment history per customer, one row per stored customer.
+
+    ``order_totals`` carries each order's ``line_count`` and ``units``
+    (:func:`botica.operators.pricing.order_totals` with line stats).
+    """
     last_date = order_totals.agg(F.max("order_date").alias("d")).first()["d"]
     unpaid = F.col("status") == schemas.STATUS_UNPAID
     total = F.coalesce(F.col("total"), F.lit(0)).cast("double")
     hist = (
         order_totals.where(F.col("customer_id").isNotNull())
-        .join(per_order, "order_id", "left")
         .groupBy("customer_id")
         .agg(
             F.count(F.lit(1)).cast("double").alias("order_count"),
@@ -46,8 +46,8 @@ def customer_features(customers: DataFrame, order_totals: DataFrame, lines: Data
             F.count(F.when(F.col("status") == schemas.STATUS_PAID, 1)).cast("double").alias("paid_orders"),
             F.sum(total).alias("spent"),
             F.sum(F.when(unpaid, total).otherwise(0.0)).alias("unpaid_amount"),
-            F.coalesce(F.sum("_lines"), F.lit(0)).cast("double").alias("line_count"),
-            F.coalesce(F.sum("_units"), F.lit(0)).cast("double").alias("units"),
+            F.coalesce(F.sum("line_count"), F.lit(0)).cast("double").alias("line_count"),
+            F.coalesce(F.sum("units"), F.lit(0)).cast("double").alias("units"),
             F.max("order_date").alias("_last"),
             F.countDistinct("order_date").cast("double").alias("active_days"),
         )

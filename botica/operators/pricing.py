@@ -77,27 +77,35 @@ def price_order_lines(lines: DataFrame, rates: DataFrame, keep: list[str] | None
     )
 
 
-def order_line_sums(priced_lines: DataFrame) -> DataFrame:
-    """Per order: the sum of line totals (null if all are null) and the line count."""
-    return priced_lines.groupBy("order_id").agg(
-        F.sum("total").cast(schemas.AMOUNT).alias("_sum"), F.count(F.lit(1)).alias("_lines")
-    )
+def order_line_sums(priced_lines: DataFrame, units: bool = False) -> DataFrame:
+    """Per order: the sum of line totals (null if all are null) and the line count.
+
+    With ``units`` the summed quantity (``_units``, nulls ignored) is added.
+    """
+    aggs = [F.sum("total").cast(schemas.AMOUNT).alias("_sum"), F.count(F.lit(1)).alias("_lines")]
+    if units:
+        aggs.append(F.sum("quantity").alias("_units"))
+    return priced_lines.groupBy("order_id").agg(*aggs)
 
 
-def order_totals(orders: DataFrame, priced_lines: DataFrame) -> DataFrame:
+def order_totals(orders: DataFrame, priced_lines: DataFrame, with_line_stats: bool = False) -> DataFrame:
     """Each order's total set to the sum of its priced lines.
 
     An order with lines gets their sum (null when every line total is null);
     an order without lines keeps its supplied total. Lines of unknown orders
-    are ignored.
+    are ignored. With ``with_line_stats`` each order also carries
+    ``line_count`` and ``units`` of its lines (null without lines), from the
+    same aggregation, so reports need not read the lines again.
     """
-    sums = order_line_sums(priced_lines)
+    sums = order_line_sums(priced_lines, units=with_line_stats)
+    stats = [F.col("_lines").alias("line_count"), F.col("_units").alias("units")] if with_line_stats else []
     return orders.join(sums, "order_id", "left").select(
         "order_id",
         "customer_id",
         F.when(F.col("_lines").isNotNull(), F.col("_sum")).otherwise(F.col("total")).alias("total"),
         "order_date",
         "status",
+        *stats,
     )
 
 

@@ -60,18 +60,19 @@ def vat_by_family_month(orders: DataFrame, priced_lines: DataFrame) -> DataFrame
     )
 
 
-def customer_order_summary(customers: DataFrame, order_totals: DataFrame, lines: DataFrame) -> DataFrame:
-    """Per stored customer: orders, lines, units, amount spent and first and last order dates."""
-    per_order = lines.groupBy("order_id").agg(
-        F.count(F.lit(1)).alias("_lines"), F.sum("quantity").alias("_units")
-    )
+def customer_order_summary(customers: DataFrame, order_totals: DataFrame) -> DataFrame:
+    """Per stored customer: orders, lines, units, amount spent and first and last order dates.
+
+    ``order_totals`` carries each order's ``line_count`` and ``units``
+    (:func:`botica.operators.pricing.order_totals` with line stats), so the
+    lines are aggregated once, per order, before meeting the customers.
+    """
     per_customer = (
-        order_totals.join(per_order, "order_id", "left")
-        .groupBy("customer_id")
+        order_totals.groupBy("customer_id")
         .agg(
             F.count(F.lit(1)).alias("order_count"),
-            F.sum("_lines").alias("line_count"),
-            F.sum("_units").alias("units"),
+            F.sum("line_count").alias("line_count"),
+            F.sum("units").alias("units"),
             F.sum("total").alias("spent"),
             F.min("order_date").alias("first_order"),
             F.max("order_date").alias("last_order"),
@@ -187,27 +188,55 @@ def running_customer_debt(order_totals: DataFrame) -> DataFrame:
     )
 
 
-def frequently_bought_together(orders: DataFrame, lines: DataFrame, min_orders: int = 20) -> DataFrame:
-    """Product pairs found together in at least ``min_orders`` orders.
+PAIR_CHUNK = 1024
 
-    A pair can only reach the threshold if both products do, so baskets are
-    first cut to products bought in at least ``min_orders`` orders; pairs are
-    then formed only among those products within each order and counted.
-    """
-    baskets = (
+
+def order_baskets(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """The set of distinct non-null products of each order, one row per (order, product)."""
+    return (
         lines.where(F.col("product_id").isNotNull())
         .select("order_id", "product_id")
         .join(orders.select("order_id"), "order_id", "left_semi")
         .distinct()
     )
+
+
+def frequently_bought_together(baskets: DataFrame, min_orders: int = 20, chunk: int = PAIR_CHUNK) -> DataFrame:
+    """Product pairs found together in at least ``min_orders`` orders.
+
+    ``baskets`` comes from :func:`order_baskets`; store it first, since it is
+    read three times. A pair can only reach the threshold if both products do,
+    so baskets are first cut to products bought in at least ``min_orders``
+    orders, and pairs are formed only among those within each order.
+
+    An order with n such products yields n(n-1)/2 pairs. So that one large
+    order does not put all of them into one task, each order's products are
+    hashed into ceil(n / chunk) chunks, and the pairs are formed per order
+    and pair of chunks (x <= y): the products of chunk x meet those of
+    chunk y in their own join group, each pair exactly once. A usual order
+    has one chunk and is joined once.
+    """
     frequent = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= min_orders)
     kept = baskets.join(frequent.select("product_id"), "product_id", "left_semi")
-    a = kept.select("order_id", F.col("product_id").alias("product_a"))
-    b = kept.select("order_id", F.col("product_id").alias("product_b"))
+    sizes = kept.groupBy("order_id").agg(F.ceil(F.count(F.lit(1)) / F.lit(chunk)).cast("int").alias("_chunks"))
+    chunked = kept.join(sizes, "order_id").withColumn(
+        "_chunk", F.pmod(F.xxhash64("product_id"), F.col("_chunks")).cast("int")
+    )
+    a = chunked.select(
+        "order_id",
+        F.col("product_id").alias("_a"),
+        F.col("_chunk").alias("_x"),
+        F.explode(F.sequence(F.col("_chunk"), F.col("_chunks") - 1)).alias("_y"),
+    )
+    b = chunked.select(
+        "order_id",
+        F.col("product_id").alias("_b"),
+        F.explode(F.sequence(F.lit(0), F.col("_chunk"))).alias("_x"),
+        F.col("_chunk").alias("_y"),
+    )
+    pairs = a.join(b, ["order_id", "_x", "_y"]).where((F.col("_x") < F.col("_y")) | (F.col("_a") < F.col("_b")))
     return (
-        a.join(b, "order_id")
-        .where(F.col("product_a") < F.col("product_b"))
-        .groupBy("product_a", "product_b")
+        pairs.groupBy(F.least("_a", "_b").alias("product_a"), F.greatest("_a", "_b").alias("product_b"))
         .agg(F.count(F.lit(1)).alias("order_count"))
         .where(F.col("order_count") >= min_orders)
     )

@@ -18,6 +18,18 @@ def _grants(t: Tables) -> DataFrame:
     return ops.credit_grants(_order_totals(t), t.customers)
 
 
+def _stored_grants(spark: SparkSession, t: Tables, job: str) -> DataFrame:
+    """Grants written once to a fresh work folder and read back.
+
+    Reports that use the grants twice (for installments and for the credits'
+    customers) read them from storage instead of recomputing every order
+    total for each use.
+    """
+    out = new_work_dir(spark, job)
+    _grants(t).write.parquet(f"{out}/grants")
+    return spark.read.parquet(f"{out}/grants")
+
+
 def grant_credit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grant credit on large orders and write the credits table; returns it."""
     t = Tables(spark, data_dir)
@@ -38,8 +50,7 @@ def issue_credits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grant credits and schedule installments; write both tables and return one row per installment."""
     t = Tables(spark, data_dir)
     out = new_work_dir(spark, "issue_credits")
-    _grants(t).write.parquet(f"{out}/grants")
-    grants = spark.read.parquet(f"{out}/grants")
+    grants = _stored_grants(spark, t, "issue_credits")
     grants.drop("order_date").write.parquet(f"{out}/credits")
     ops.installment_schedule(grants).write.parquet(f"{out}/installments")
     return ops.issue_credits(grants, spark.read.parquet(f"{out}/installments"))
@@ -55,14 +66,14 @@ def credit_orders_in_range(
 def credit_payment_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bank details and due dates of credit customers, per installment and account."""
     t = Tables(spark, data_dir)
-    grants = _grants(t)
+    grants = _stored_grants(spark, t, "credit_payment_details")
     return ops.credit_payment_details(ops.installment_schedule(grants), grants, t.bank_accounts, t.banks)
 
 
 def credit_exposure_by_bank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outstanding credit per bank of the credit customers' accounts."""
     t = Tables(spark, data_dir)
-    grants = _grants(t)
+    grants = _stored_grants(spark, t, "credit_exposure_by_bank")
     return ops.credit_exposure_by_bank(ops.installment_schedule(grants), grants, t.bank_accounts, t.banks)
 
 
@@ -81,7 +92,7 @@ def installments_due_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_credit_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credit report per customer: credits, installments, unpaid amount and due dates."""
     t = Tables(spark, data_dir)
-    grants = _grants(t)
+    grants = _stored_grants(spark, t, "customer_credit_position")
     return ops.customer_credit_position(grants, ops.installment_schedule(grants), t.customers)
 
 

@@ -33,7 +33,8 @@ def standing_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's estimated chance of being in arrears."""
     t = Tables(spark, data_dir)
     out = new_work_dir(spark, "standing_risk_model")
-    forecast.customer_features(t.customers, _order_totals(t), t.valid_lines).write.parquet(f"{out}/features")
+    totals = pricing.order_totals(t.valid_orders, pricing.price_order_lines(t.valid_lines, t.rates), with_line_stats=True)
+    forecast.customer_features(t.customers, totals).write.parquet(f"{out}/features")
     return forecast.standing_risk_model(spark.read.parquet(f"{out}/features"))
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from botica.operators import pricing
 from botica.operators import sales as ops
+from botica.session import new_work_dir
 from botica.sources.tables import Tables
 
 
@@ -35,7 +36,8 @@ def vat_by_family_month(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_order_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchase history per customer."""
     t = Tables(spark, data_dir)
-    return ops.customer_order_summary(t.customers, _order_totals(t), t.valid_lines)
+    totals = pricing.order_totals(t.valid_orders, _priced(t), with_line_stats=True)
+    return ops.customer_order_summary(t.customers, totals)
 
 
 def top_products_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +66,9 @@ def running_customer_debt(spark: SparkSession, data_dir: str) -> DataFrame:
 def frequently_bought_together(spark: SparkSession, data_dir: str, min_orders: int = 20) -> DataFrame:
     """Product pairs bought together in many orders."""
     t = Tables(spark, data_dir)
-    return ops.frequently_bought_together(t.valid_orders, t.valid_lines, min_orders)
+    out = new_work_dir(spark, "frequently_bought_together")
+    ops.order_baskets(t.valid_orders, t.valid_lines).write.parquet(f"{out}/baskets")
+    return ops.frequently_bought_together(spark.read.parquet(f"{out}/baskets"), min_orders)
 
 
 def order_status_by_month(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from decimal import Decimal as D
 
 from pyspark.sql import functions as F
 
-from botica.operators import approx, forecast
+from botica.operators import approx, forecast, pricing
 from botica.plans import estimates
 from botica.sources.tables import Tables
 from tests.builders import table
@@ -66,9 +66,9 @@ def test_risk_model_separates_held_out_customers(spark):
             orders.append((oid, c, D(rng.randint(1, 500)), dt.date(2020, 1, 1) + dt.timedelta(days=rng.randint(0, 900)),
                            "DEBE" if unpaid else "PAGADO"))
     cust = table(spark, "customers", customers)
-    order_totals = table(spark, "order_headers", orders)
     lines = table(spark, "order_lines", [])
-    feats = forecast.customer_features(cust, order_totals, lines)
+    order_totals = pricing.order_totals(table(spark, "order_headers", orders), lines, with_line_stats=True)
+    feats = forecast.customer_features(cust, order_totals)
     train = feats.where(F.col("customer_id") % 5 != 0)
     test = feats.where(F.col("customer_id") % 5 == 0)
     scaler, model = forecast.fit_risk_model(train)
