@@ -1,4 +1,5 @@
 import datetime as dt
+import random
 from decimal import Decimal as D
 
 from botica.operators import catalog, credit, pricing, reports
@@ -122,6 +123,46 @@ def test_equivalence_classes_follow_families_transitively(spark):
     assert got == {1: (1, 4), 2: (1, 4), 3: (1, 4), 4: (1, 4), 5: (5, 2), 6: (5, 2), 7: (7, 1)}
 
 
+def components_by_union_find(links):
+    parent = {}
+
+    def find(x):
+        while parent.setdefault(x, x) != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    by_family = {}
+    for family, product in links:
+        by_family.setdefault(family, []).append(product)
+    for members in by_family.values():
+        for other in members[1:]:
+            a, b = find(members[0]), find(other)
+            parent[max(a, b)] = min(a, b)
+    groups = {}
+    for product in {p for _, p in links}:
+        groups.setdefault(find(product), []).append(product)
+    return {p: (min(g), len(g)) for g in groups.values() for p in g}
+
+
+def test_equivalence_classes_match_union_find_on_long_chains_and_large_families(spark):
+    rng = random.Random(5)
+    ids = list(range(1, 302))
+    rng.shuffle(ids)
+    # a chain of 150 families each linking two products in shuffled id order, so
+    # the smallest id sits mid-chain; one family of 60 products; random small families
+    pairs = [(1000 + i, ids[i]) for i in range(150)] + [(1000 + i, ids[i + 1]) for i in range(150)]
+    pairs += [(2000, ids[j]) for j in range(160, 220)]
+    pairs += [(3000 + rng.randint(0, 30), ids[rng.randint(220, 300)]) for _ in range(60)]
+    products = table(spark, "products", [(i, f"p{i}", 1, None, None, None) for i in ids])
+    links = table(spark, "product_families", [(f, 1, p, None) for f, p in pairs])
+    got = {r.product_id: (r.class_id, r.class_size) for r in catalog.product_equivalence_classes(products, links).collect()}
+    want = components_by_union_find(pairs)
+    for p in ids:
+        want.setdefault(p, (p, 1))
+    assert got == want
+
+
 def test_customers_without_orders_as_coded_keeps_orphan_orders(spark):
     customers = seed_customers(spark)
     orders = table(spark, "order_headers", [(1, 1, None, None, None), (2, None, None, None, None), (3, None, None, None, None)])
