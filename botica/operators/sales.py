@@ -188,6 +188,7 @@ def running_customer_debt(order_totals: DataFrame) -> DataFrame:
     )
 
 
+# At most this many products of one order are paired within one join group.
 PAIR_CHUNK = 1024
 
 
