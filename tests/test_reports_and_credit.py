@@ -170,3 +170,36 @@ def test_customers_without_orders_as_coded_keeps_orphan_orders(spark):
     coded = reports.customers_without_orders(customers, orders, as_coded=True).collect()
     assert len(plain) == 9 and len(coded) == 11
     assert sum(1 for r in coded if r.customer_id is None and r.customer_name is None) == 2
+
+
+def test_monthly_statement_bills_credit_orders_only_through_installments(spark):
+    customers = table(
+        spark, "customers",
+        [(1, "1", "A", "B", None, None, "BUEN COMPORTAMIENTO"), (2, "2", "C", "D", None, None, "EN MORA")],
+    )
+    orders = table(
+        spark,
+        "order_headers",
+        [
+            (1, 1, D("2000000"), d("2024-01-10"), "DEBE"),  # credit: four installments, not billed in full
+            (2, 1, D("100"), d("2024-01-15"), "DEBE"),
+            (3, 1, D("50"), d("2024-01-20"), "PAGADO"),
+            (4, 2, D("3000000"), d("2024-02-01"), "DEBE"),  # arrears: no credit, billed in full
+            (5, 9, D("10"), d("2024-02-02"), "DEBE"),  # customer not stored: no credit
+            (6, 1, D("70"), None, "DEBE"),
+            (7, None, D("80"), d("2024-01-03"), "DEBE"),
+            (8, 1, None, d("2024-01-05"), "DEBE"),
+        ],
+    )
+    got = {
+        (r.customer_id, r.month_end): (r.unpaid_orders, r.unpaid_order_amount, r.installments_due,
+                                       r.installment_amount, r.amount_due)
+        for r in credit.monthly_statement(orders, customers).collect()
+    }
+    assert got == {
+        (1, d("2024-01-31")): (2, D("100"), 1, D("500000"), D("500100")),
+        (1, d("2024-02-29")): (0, D("0"), 1, D("500000"), D("500000")),
+        (1, d("2024-03-31")): (0, D("0"), 2, D("1000000"), D("1000000")),
+        (2, d("2024-02-29")): (1, D("3000000"), 0, D("0"), D("3000000")),
+        (9, d("2024-02-29")): (1, D("10"), 0, D("0"), D("10")),
+    }
