@@ -8,7 +8,6 @@ table it is reading.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -60,7 +59,4 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of a job, under the shared checkpoint folder."""
     base = ensure_checkpoint_dir(spark).rstrip("/")
-    path = f"{base}/botica/{job}/{uuid.uuid4().hex}"
-    if path.startswith("/") or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    return f"{base}/botica/{job}/{uuid.uuid4().hex}"
