@@ -5,6 +5,8 @@ that lies in a window which also stands in a document with a smaller id. The wor
 is dealt out by content, so equal windows always meet and no document is held
 against all others:
 
+0. Whole copies of an earlier text are set aside; every window of theirs is known to
+   be held before.
 1. The smallest hash among a window's runs of ANCHOR words is its anchor. Equal
    windows have equal anchors, so only anchors seen in two documents matter.
 2. Stretches of text around those anchors are dealt by anchor. Each shard of
@@ -38,6 +40,7 @@ from botica.llm.buffers import (
     starts_of_runs,
 )
 from botica.llm.fm_index import FMIndex
+from botica.llm.tables import stored
 
 WINDOW = 13
 ANCHOR = 5
@@ -78,6 +81,11 @@ def _anchors(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.Reco
         )
 
 
+def _text_keys(piece: TextSlice) -> np.ndarray:
+    """Tells texts apart that stand under one doc_id."""
+    return span_hashes(piece.data, piece.offsets[:-1], piece.offsets[1:]).view(np.int64)
+
+
 def _by_text(text: np.ndarray, anchor: np.ndarray) -> np.ndarray:
     return anchor ^ (text * 0x5851F42D4C957F2D)
 
@@ -113,7 +121,7 @@ def _stretches(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.Re
                 pa.array(anchor),
                 pa.array(np.where(asks, 0, 1 + np.arange(len(asks)) % 997), pa.int32()),
                 pa.array(ids),
-                rows.column("text_key").take(pa.array(text)),
+                pa.array(_text_keys(piece)[text]),
                 pa.array(start - words.bounds[text], pa.int32()),
                 pa.array(n_windows, pa.int32()),
                 pa.array(spans, pa.binary()),
@@ -181,15 +189,19 @@ def _spans(table: pa.Table, rows: np.ndarray, start: np.ndarray, end: np.ndarray
     )
 
 
-def _cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _cut(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     for rows, piece in batches_of(batches, "text"):
         words = find_words(piece)
-        starts, ends = (rows.column(c).fill_null([]) for c in ("starts", "ends"))
-        text = np.repeat(np.arange(len(rows)), starts.value_lengths().to_numpy(zero_copy_only=False))
+        lists = [rows.column(c).fill_null([]) for c in ("keys", "starts", "ends")]
+        text = np.repeat(np.arange(len(rows)), lists[0].value_lengths().to_numpy(zero_copy_only=False))
+        key, start, end = (x.flatten().to_numpy(zero_copy_only=False) for x in lists)
+        own = key == _text_keys(piece)[text]
         change = np.zeros(len(words.starts) + 1, np.int64)
-        np.add.at(change, words.bounds[text] + starts.flatten().to_numpy(zero_copy_only=False), 1)
-        np.add.at(change, words.bounds[text] + ends.flatten().to_numpy(zero_copy_only=False), -1)
+        np.add.at(change, (words.bounds[text] + start)[own], 1)
+        np.add.at(change, (words.bounds[text] + end)[own], -1)
         kept = np.cumsum(change[:-1]) == 0
+        copies = rows.column("is_copy").fill_null(False).to_numpy(zero_copy_only=False)
+        kept &= ~np.repeat(copies & (words.counts >= window), words.counts)
         n_kept = np.concatenate([[0], np.cumsum(kept)])[words.bounds]
         begin, length = words.starts[kept], (words.ends - words.starts)[kept] + 1
         after = np.concatenate([[0], np.cumsum(length)])
@@ -219,8 +231,21 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame
     the order: they lose nothing and take nothing from others. Repeated rows share an
     id and so never shorten each other. Other columns are not read.
     """
-    named = docs.where("doc_id IS NOT NULL").select("doc_id", "text")
-    anchors = named.mapInArrow(partial(_anchors, window=window), "anchor long, spread int, doc_id long, repeated boolean")
+    docs = docs.select("doc_id", "text")
+    # The three joins below ask for the texts in the same way, so Spark shuffles them once.
+    named = docs.where("doc_id IS NOT NULL")
+    same_text = [F.xxhash64("text").alias("a"), F.crc32("text").alias("b"), F.length("text").alias("c")]
+    texts = named.where("text IS NOT NULL").select("doc_id", *same_text)
+    copies = stored(
+        texts.join(texts.groupBy("a", "b", "c").agg(F.min("doc_id").alias("first")), ["a", "b", "c"])
+        .groupBy("doc_id")
+        .agg(F.every(F.col("first") < F.col("doc_id")).alias("is_copy"))
+        .where("is_copy"),
+        "copies",
+    )
+    anchors = named.join(copies, "doc_id", "left_anti").mapInArrow(
+        partial(_anchors, window=window), "anchor long, spread int, doc_id long, repeated boolean"
+    )
     same = Window.partitionBy("anchor", "spread")
     shared = (
         anchors.withColumn("low", F.min("doc_id").over(same))
@@ -230,18 +255,23 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame
         .agg(F.collect_set("anchor").alias("anchors"))
     )
     spans = (
-        named.withColumn("text_key", F.xxhash64("text"))
-        .join(shared, "doc_id")
+        named.join(shared, "doc_id")
         .mapInArrow(partial(_stretches, window=window), _STRETCHES)
         .repartition("anchor", "spread")
         .mapInArrow(partial(_match, window=window), "doc_id long, text_key long, start int, end int")
-        .groupBy("doc_id", "text_key")
-        .agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-        .select("doc_id", "text_key", F.col("spans.start").alias("starts"), F.col("spans.end").alias("ends"))
+        .groupBy("doc_id")
+        .agg(F.collect_list(F.struct("text_key", "start", "end")).alias("spans"))
+        .select("doc_id", *(F.col(f"spans.{c}").alias(f"{c}s".replace("text_", "")) for c in ("text_key", "start", "end")))
+        .join(copies, "doc_id", "full")
+    )
+    cut = partial(_cut, window=window)
+    columns = "doc_id long, n_words long, n_removed long, kept_text string"
+    unnamed = docs.where("doc_id IS NULL").selectExpr(
+        "doc_id", "text", "array() :: array<long> AS keys", "array() :: array<int> AS starts",
+        "array() :: array<int> AS ends", "false AS is_copy",
     )
     return (
-        docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
-        .join(spans, ["doc_id", "text_key"], "left")
-        .select("doc_id", "text", "starts", "ends")
-        .mapInArrow(_cut, "doc_id long, n_words long, n_removed long, kept_text string")
+        named.join(spans, "doc_id", "left")
+        .mapInArrow(cut, columns)
+        .unionByName(unnamed.mapInArrow(cut, columns))
     )
