@@ -43,14 +43,14 @@ from botica.llm.buffers import (
 from botica.llm.components import connected_components
 from botica.llm.tables import stored
 
-PERMUTATIONS = 256
+PERMUTATIONS = 512
 BITS = 2
 BANDS = 22
 ROWS_PER_BAND = 4
 
 #: How far below the wanted similarity an estimate may lie: over three standard errors.
 HUB_MARGIN = 0.2
-PAIR_MARGIN = 0.1
+PAIR_MARGIN = 0.08
 
 _FACTORS = np.random.default_rng(7).integers(0, 1 << 32, (2, PERMUTATIONS), np.uint64).astype(np.uint32)
 _FACTORS[0] |= 1
