@@ -20,7 +20,6 @@ RISK_FEATURES = [
     "order_count", "unpaid_orders", "paid_orders", "unpaid_share", "spent", "unpaid_amount",
     "avg_order_total", "line_count", "units", "days_since_last_order", "active_days",
 ]
-HISTORY_MONTHS = 12
 
 
 def normalized_standing(standing) -> F.Column:
@@ -123,39 +122,39 @@ def monthly_units(orders: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def product_demand_forecast(monthly: DataFrame, months: int = HISTORY_MONTHS) -> DataFrame:
-    """Next month's units per product from a least-squares trend over the last ``months`` months.
+def product_demand_forecast(monthly: DataFrame, products: DataFrame) -> DataFrame:
+    """Next month's units for every stored product, from a least-squares trend over its whole history.
 
-    Months without orders count as zero. The fit uses closed-form sums, so each
-    product costs one aggregate row; forecasts below zero are clipped to zero.
+    The history runs from the first to the last month in which anything was
+    ordered. Months without orders count as zero, so a product that was never
+    ordered is forecast at zero; products that aren't stored get no row. The
+    fit uses closed-form sums, so each product costs one aggregate row;
+    forecasts below zero are clipped to zero. ``monthly`` is read twice: store it first.
     """
-    last = monthly.agg(F.max("month").alias("m")).first()["m"]
-    if last is None:
-        return monthly.sparkSession.createDataFrame(
-            [], "product_id bigint, forecast_month date, forecast_units double, last_month_units double, "
-            "mean_monthly_units double, trend_per_month double"
-        )
-    first = F.add_months(F.lit(last), -(months - 1))
-    recent = monthly.where(F.col("month") >= first).withColumn(
-        "t", F.months_between(F.col("month"), first).cast("int")
-    )
-    n = float(months)
-    sum_t = sum(range(months))
-    sum_tt = sum(t * t for t in range(months))
-    fit = recent.groupBy("product_id").agg(
+    first, last = monthly.agg(F.min("month"), F.max("month")).first()
+    months = 1 if last is None else (last.year - first.year) * 12 + last.month - first.month + 1
+    n, sum_t = float(months), float(sum(range(months)))
+    spread = n * sum(t * t for t in range(months)) - sum_t * sum_t
+    t = F.months_between(F.col("month"), F.lit(first)).cast("int")
+    fit = monthly.groupBy("product_id").agg(
         F.sum("units").alias("sy"),
-        F.sum(F.col("t") * F.col("units")).alias("sty"),
-        F.sum(F.when(F.col("t") == months - 1, F.col("units")).otherwise(0.0)).alias("last_units"),
+        F.sum(t * F.col("units")).alias("sty"),
+        F.sum(F.when(F.col("month") == F.lit(last), F.col("units")).otherwise(0.0)).alias("last_units"),
     )
-    slope = (F.lit(n) * F.col("sty") - F.lit(float(sum_t)) * F.col("sy")) / F.lit(n * sum_tt - sum_t * sum_t)
-    intercept = (F.col("sy") - slope * F.lit(float(sum_t))) / F.lit(n)
-    return fit.select(
-        "product_id",
-        F.add_months(F.lit(last), 1).alias("forecast_month"),
-        F.greatest(intercept + slope * F.lit(float(months)), F.lit(0.0)).alias("forecast_units"),
-        F.col("last_units").alias("last_month_units"),
-        (F.col("sy") / F.lit(n)).alias("mean_monthly_units"),
-        slope.alias("trend_per_month"),
+    slope = (n * F.col("sty") - sum_t * F.col("sy")) / spread if spread else F.lit(0.0)
+    intercept = (F.col("sy") - slope * sum_t) / n
+    return (
+        products.select("product_id")
+        .join(fit, "product_id", "left")
+        .fillna(0.0, ["sy", "sty", "last_units"])
+        .select(
+            "product_id",
+            F.add_months(F.lit(last), 1).alias("forecast_month"),
+            F.greatest(intercept + slope * n, F.lit(0.0)).alias("forecast_units"),
+            F.col("last_units").alias("last_month_units"),
+            (F.col("sy") / n).alias("mean_monthly_units"),
+            slope.alias("trend_per_month"),
+        )
     )
 
 

@@ -120,11 +120,13 @@ def check_foreign_keys(tables: dict[str, DataFrame]) -> DataFrame:
     frames = []
     for child, column, parent in FOREIGN_KEYS:
         frames.append(
-            orphans(tables[child].select(column), column, tables[parent])
-            .groupBy(F.col(column).alias("orphan_value"))
-            .agg(F.count(F.lit(1)).alias("row_count"))
+            # rows are counted per id first, so an id in many rows meets its parent once
+            orphans(tables[child].groupBy(column).agg(F.count(F.lit(1)).alias("row_count")), column, tables[parent])
             .select(
-                F.lit(child).alias("child_table"), F.lit(column).alias("child_column"), "orphan_value", "row_count"
+                F.lit(child).alias("child_table"),
+                F.lit(column).alias("child_column"),
+                F.col(column).alias("orphan_value"),
+                "row_count",
             )
         )
     return _union(frames)
@@ -217,7 +219,7 @@ def violating_rows(tables: dict[str, DataFrame]) -> DataFrame:
     for child, column, parent in FOREIGN_KEYS:
         frames.append(tag(orphans(tables[child], column, tables[parent]), child, "foreign_key", column))
 
-    for table in LENGTH_CHECKED_TABLES:
+    for table in PRIMARY_KEYS:
         df = tables[table]
         for c in text_columns(df):
             frames.append(tag(df.where(text_length(c) > TEXT_WIDTH), table, "length", c))
@@ -297,7 +299,7 @@ def _summary_sql() -> str:
             f"SELECT '{child}', 'foreign_key', '{col}', count(*) FROM {child} WHERE {col} IS NOT NULL AND "
             f"{col} NOT IN (SELECT {pk} FROM {parent} WHERE {pk} IS NOT NULL)"
         )
-    for t in LENGTH_CHECKED_TABLES:
+    for t in PRIMARY_KEYS:
         for f in schemas.TABLES[t].fields:
             if isinstance(f.dataType, T.StringType):
                 parts.append(

@@ -101,7 +101,7 @@ def customers_without_orders(customers: DataFrame, orders: DataFrame, as_coded:
     ``(null, null)`` row, as the original outer-join report did.
     """
     result = customers.join(
-        orders.where(F.col("customer_id").isNotNull()).select("customer_id"), "customer_id", "left_anti"
+        orders.where(F.col("customer_id").isNotNull()).select("customer_id").distinct(), "customer_id", "left_anti"
     ).select("customer_id", name_or_null(F.col("first_name"), F.col("last_name")).alias("customer_name"))
     if as_coded:
         orphans = orders.where(F.col("customer_id").isNull()).select(

@@ -14,6 +14,7 @@ from botica import schemas
 from botica.functions import sql
 from botica.functions.running import running_sums
 from botica.functions.time import month_start
+from botica.operators.pricing import line_total
 
 
 def _dated(orders: DataFrame) -> DataFrame:
@@ -119,10 +120,20 @@ def top_products_by_month(orders: DataFrame, lines: DataFrame, products: DataFra
     )
 
 
-def disease_demand(priced_lines: DataFrame, product_families: DataFrame, diseases: DataFrame) -> DataFrame:
-    """Lines, units and value per disease, through the distinct diseases of each line's product."""
-    per_product = priced_lines.where(F.col("product_id").isNotNull()).groupBy("product_id").agg(
-        F.count(F.lit(1)).alias("_lines"), F.sum("quantity").alias("_units"), F.sum("total").alias("_value")
+def disease_demand(
+    lines: DataFrame, rates: DataFrame, product_families: DataFrame, diseases: DataFrame
+) -> DataFrame:
+    """Lines, units and value per disease, through the distinct diseases of each line's product.
+
+    Units are summed per product before they meet its price, which gives the
+    same value and keeps a product in many lines out of the join.
+    """
+    units = lines.where(F.col("product_id").isNotNull()).groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("_lines"), F.sum("quantity").alias("_units")
+    )
+    one_unit = line_total(F.col("price"), F.col("tax_rate"), F.lit(1))
+    per_product = units.join(rates.select("product_id", one_unit.alias("_one")), "product_id", "left").withColumn(
+        "_value", (F.col("_one") * F.col("_units").cast("decimal(12,0)")).cast(schemas.SUM_AMOUNT)
     )
     product_diseases = product_families.select("product_id", "disease_id").distinct()
     return (
@@ -138,9 +149,6 @@ def disease_demand(priced_lines: DataFrame, product_families: DataFrame, disease
     )
 
 
-_LEVELS = {0: "family", 1: "month", 3: "year", 7: "all"}
-
-
 def sales_rollup(orders: DataFrame, priced_lines: DataFrame) -> DataFrame:
     """Gross sales and line counts by year, month and pricing family, with subtotals and a grand total."""
     dated = _dated(orders).select("order_id", "order_date")

@@ -38,14 +38,18 @@ def standing_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.standing_risk_model(spark.read.parquet(f"{out}/features"))
 
 
+def _forecasts(spark: SparkSession, t: Tables) -> DataFrame:
+    path = f"{new_work_dir(spark, 'product_demand_forecast')}/monthly"
+    forecast.monthly_units(t.valid_orders, t.valid_lines).write.parquet(path)
+    return forecast.product_demand_forecast(spark.read.parquet(path), t.products)
+
+
 def product_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next month's forecast units per product."""
-    t = Tables(spark, data_dir)
-    return forecast.product_demand_forecast(forecast.monthly_units(t.valid_orders, t.valid_lines))
+    return _forecasts(spark, Tables(spark, data_dir))
 
 
 def stock_reorder_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products to reorder: stock below next month's forecast demand."""
     t = Tables(spark, data_dir)
-    forecasts = forecast.product_demand_forecast(forecast.monthly_units(t.valid_orders, t.valid_lines))
-    return forecast.stock_reorder_list(forecasts, t.products)
+    return forecast.stock_reorder_list(_forecasts(spark, t), t.products)

@@ -49,7 +49,7 @@ def top_products_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 def disease_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units and value sold per disease."""
     t = Tables(spark, data_dir)
-    return ops.disease_demand(_priced(t), t.product_families, t.diseases)
+    return ops.disease_demand(t.valid_lines, t.rates, t.product_families, t.diseases)
 
 
 def sales_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

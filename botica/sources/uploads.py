@@ -4,8 +4,8 @@ Each file's line 1 is the header ``identificacion;nombre;apellido;telefono;
 correo;estado`` and is skipped. A later line holds the six customer fields in
 that order. Fields may be double-quoted, and a quoted field may contain ``;``.
 Parsing uses built-in expressions only: the line is cut at its quotes, the
-separators inside quoted parts are masked, the quotes dropped, and the line
-split on the remaining separators.
+separators outside quoted parts become newlines, which no line can hold, and
+the line is split on those.
 """
 
 from __future__ import annotations
@@ -14,17 +14,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 UPLOAD_FIELDS = ["national_id", "first_name", "last_name", "phone", "email", "standing"]
-_MASK = "\u0001"
 
 
 def split_fields(line: Column) -> Column:
     """Fields of a line: split on ';' outside double quotes, quotes removed, empty as null."""
     pieces = F.split(line, '"', -1)
-    masked = F.transform(
-        pieces, lambda piece, i: F.when(i % 2 == 1, F.regexp_replace(piece, ";", _MASK)).otherwise(piece)
+    marked = F.transform(
+        pieces, lambda piece, i: F.when(i % 2 == 0, F.translate(piece, ";", "\n")).otherwise(piece)
     )
-    fields = F.split(F.array_join(masked, ""), ";", -1)
-    return F.transform(fields, lambda f: F.nullif(F.regexp_replace(f, _MASK, ";"), F.lit("")))
+    return F.transform(F.split(F.array_join(marked, ""), "\n", -1), lambda f: F.nullif(f, F.lit("")))
 
 
 def upload_lines(files: DataFrame) -> DataFrame:
@@ -71,7 +69,7 @@ def parse_customer_uploads(uploads: DataFrame) -> DataFrame:
     other field count is ``field_count``, with all fields null.
     """
     lines = uploads.where(F.col("line_no") > 1).dropDuplicates(["file_name", "line_no"])
-    text = F.regexp_replace(F.col("line"), "\r$", "")
+    text = F.regexp_replace(F.col("line"), r"\r\z", "")
     parsed = lines.select("file_name", "line_no", text.alias("_text")).withColumn(
         "_fields", split_fields(F.col("_text"))
     )

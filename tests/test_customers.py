@@ -34,6 +34,13 @@ def test_parse_lines(spark):
     assert parsed[6].first_name == "Lu; hijo" and parsed[6].last_name is None and parsed[6].standing is None
 
 
+def test_only_one_carriage_return_is_stripped_and_control_characters_stay(spark):
+    lines = ["1;Ana;Ruiz;;;NORMAL\r\r", "2;A\u0001B;Ruiz;;;NORMAL"]
+    parsed = {r.line_no: r for r in parse_customer_uploads(uploads(spark, lines)).collect()}
+    assert parsed[2].standing == "NORMAL\r"
+    assert parsed[3].first_name == "A\u0001B"
+
+
 def test_import_rules_and_numbering(spark):
     stored = table(spark, "customers", [(40, "111", "A", "B", None, None, "NORMAL")])
     lines = [

@@ -81,12 +81,26 @@ def test_forecast_follows_a_linear_trend(spark):
     months = [dt.date(2023, m, 1) for m in range(1, 13)]
     rows = [(7, m, float(10 + 3 * i)) for i, m in enumerate(months)] + [(8, months[-1], 5.0)]
     monthly = spark.createDataFrame(rows, "product_id bigint, month date, units double")
-    got = {r.product_id: r for r in forecast.product_demand_forecast(monthly).collect()}
+    stored = table(spark, "products", [(p, "m", 1, None, None, None) for p in (7, 8)])
+    got = {r.product_id: r for r in forecast.product_demand_forecast(monthly, stored).collect()}
     assert got[7].forecast_month == dt.date(2024, 1, 1)
     assert abs(got[7].forecast_units - 46.0) < 1e-9
     assert got[8].forecast_units >= 0 and got[8].last_month_units == 5.0
 
 
+def test_forecast_uses_the_whole_history_and_every_stored_product(spark):
+    monthly = spark.createDataFrame(
+        [(1, dt.date(2022, 1, 1), 24.0), (2, dt.date(2023, 12, 1), 6.0), (99, dt.date(2023, 12, 1), 5.0)],
+        "product_id bigint, month date, units double",
+    )
+    stored = table(spark, "products", [(p, "m", 1, None, None, None) for p in (1, 2, 3)])
+    got = {r.product_id: r for r in forecast.product_demand_forecast(monthly, stored).collect()}
+    assert sorted(got) == [1, 2, 3]
+    assert got[1].mean_monthly_units == 1.0 and got[1].trend_per_month < 0
+    assert got[2].last_month_units == 6.0 and got[2].forecast_units > 0
+    assert (got[3].forecast_units, got[3].mean_monthly_units) == (0.0, 0.0)
+
+
 def test_reorder_list_matches_brute_force(spark):
     forecasts = spark.createDataFrame(
         [(1, dt.date(2024, 1, 1), 10.2), (2, dt.date(2024, 1, 1), 3.0), (3, dt.date(2024, 1, 1), 0.5)],
