@@ -17,7 +17,7 @@ No bucket of candidates is expanded into all its pairs:
 
 Every link is confirmed on the full shingle sets. Shingles are told apart by
 48-bit hashes. A pair at exactly 0.8 shares no band with a probability of about
-1 in 100,000.
+1 in 100,000; in the third step its estimate may also fall short, in about 0.4% of cases.
 """
 
 from __future__ import annotations
@@ -43,12 +43,13 @@ from botica.llm.buffers import (
 from botica.llm.components import connected_components
 from botica.llm.tables import stored
 
-PERMUTATIONS = 512
+PERMUTATIONS = 256
 BITS = 2
 BANDS = 22
 ROWS_PER_BAND = 4
 
-#: How far below the wanted similarity an estimate may lie: over three standard errors.
+#: How far below the wanted similarity an estimate may lie, with a standard error of 0.03 at 0.8.
+#: The second holds for pairs that no hub has joined.
 HUB_MARGIN = 0.2
 PAIR_MARGIN = 0.08
 
