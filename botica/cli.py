@@ -12,9 +12,9 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from botica.plans import catalog, changes, credit, estimates, ingest, pricing, quality, reports, sales, streams
+from botica.plans import catalog, changes, credit, estimates, ingest, pricing, quality, reports, sales, streams, upkeep
 
-_MODULES = [pricing, reports, changes, quality, credit, catalog, sales, estimates, ingest, streams]
+_MODULES = [pricing, reports, changes, quality, credit, catalog, sales, estimates, ingest, streams, upkeep]
 
 
 def jobs() -> dict:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from botica import schemas
-from botica.operators import quality
+from botica.operators import loading, quality
 
 
 def cast_to_schema(batch: DataFrame, schema: T.StructType) -> tuple[DataFrame, list]:
@@ -42,7 +42,7 @@ def append_rows(
     schema = schemas.TABLES[table]
     parents = parents or {}
     typed, failures = cast_to_schema(batch, schema)
-    keys = quality.PRIMARY_KEYS[table]
+    keys = loading.PRIMARY_KEYS[table]
     reasons = [F.col(f"_t{i}") for i in range(len(failures))]
 
     null_key = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
@@ -70,7 +70,7 @@ def append_rows(
                 F.when(F.col(column).isNotNull() & ~F.col(column).isin(*allowed), F.lit(f"domain:{column}"))
             )
 
-    for child, column, parent in quality.FOREIGN_KEYS:
+    for child, column, parent in loading.FOREIGN_KEYS:
         if child == table and parent in parents:
             parent_df = parents[parent]
             known = parent_df.select(F.col(parent_df.columns[0]).alias(column)).distinct()

@@ -28,21 +28,26 @@ def _any(cols: list[Column]) -> Column:
     return reduce(lambda a, b: a | b, cols)
 
 
+def check_fields(parsed: DataFrame) -> DataFrame:
+    """Parsed lines with ``reject_reason`` also set for overlong fields and unknown standings."""
+    too_long = _any([F.coalesce(F.char_length(F.col(c)) > FIELD_WIDTH, F.lit(False)) for c in UPLOAD_FIELDS])
+    bad_domain = F.col("standing").isNotNull() & ~F.col("standing").isin(*schemas.STANDINGS)
+    return parsed.withColumn(
+        "reject_reason",
+        F.when(F.col("reject_reason").isNotNull(), F.col("reject_reason"))
+        .when(too_long, F.lit("length"))
+        .when(bad_domain, F.lit("domain")),
+    )
+
+
 def validate_upload_lines(parsed: DataFrame, customers: DataFrame) -> DataFrame:
     """Parsed lines with ``reject_reason`` set to the first failing rule, null if accepted.
 
     Among otherwise valid lines sharing a national id, the earliest by file
     name and line number is accepted and the later ones are duplicates.
     """
-    too_long = _any([F.coalesce(F.char_length(F.col(c)) > FIELD_WIDTH, F.lit(False)) for c in UPLOAD_FIELDS])
-    bad_domain = F.col("standing").isNotNull() & ~F.col("standing").isin(*schemas.STANDINGS)
     stored_ids = customers.where(F.col("national_id").isNotNull()).select("national_id").distinct()
-    checked = parsed.withColumn(
-        "reject_reason",
-        F.when(F.col("reject_reason").isNotNull(), F.col("reject_reason"))
-        .when(too_long, F.lit("length"))
-        .when(bad_domain, F.lit("domain")),
-    ).join(stored_ids.withColumn("_stored", F.lit(True)), "national_id", "left")
+    checked = check_fields(parsed).join(stored_ids.withColumn("_stored", F.lit(True)), "national_id", "left")
     candidates = checked.where(
         F.col("reject_reason").isNull() & F.col("national_id").isNotNull() & F.col("_stored").isNull()
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from botica.operators import catalog as ops
+from botica.operators import stock
 from botica.sources.tables import Tables
 
 
@@ -45,3 +46,9 @@ def product_equivalence_classes(spark: SparkSession, data_dir: str) -> DataFrame
     """Classes of mutually substitutable products through shared families."""
     t = Tables(spark, data_dir)
     return ops.product_equivalence_classes(t.products, t.product_families)
+
+
+def lab_product_supply(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units sold per laboratory, through the products bought from it."""
+    t = Tables(spark, data_dir)
+    return stock.lab_product_supply(t.labs, t.product_labs, t.valid_lines)

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from botica import schemas
 from botica.functions.rows import conflicting_rows
 from botica.operators import audit
 from botica.operators import changes as ops
-from botica.operators import pricing
+from botica.operators import history, pricing
 from botica.session import new_work_dir
 from botica.sources.tables import Tables
 
@@ -134,3 +135,16 @@ def delete_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 def payment_events_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders marked paid and reopened per month, from order updates."""
     return ops.payment_events_by_month(Tables(spark, data_dir).changes)
+
+
+def order_payment_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each paid order was paid, and how many days after its order date."""
+    return history.order_payment_dates(Tables(spark, data_dir).changes)
+
+
+def audit_chain_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Changes whose old values contradict the stored row or the change before."""
+    t = Tables(spark, data_dir)
+    return history.chain_breaks(t.changes, t.order_headers, schemas.TABLE_ORDERS).unionByName(
+        history.chain_breaks(t.changes, t.order_lines, schemas.TABLE_LINES)
+    )

@@ -51,6 +51,7 @@ PRODUCT_FAMILIES = _struct(
     ("product_id", T.LongType()),
     ("status", T.StringType()),
 )
+PRODUCT_LABS = _struct(("product_id", T.LongType()), ("lab_id", T.LongType()))
 CUSTOMERS = _struct(
     ("customer_id", T.LongType()),
     ("national_id", T.StringType()),
@@ -138,6 +139,7 @@ TABLES = {
     "labs": LABS,
     "products": PRODUCTS,
     "product_families": PRODUCT_FAMILIES,
+    "product_labs": PRODUCT_LABS,
     "customers": CUSTOMERS,
     "bank_accounts": BANK_ACCOUNTS,
     "customer_uploads": CUSTOMER_UPLOADS,

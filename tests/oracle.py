@@ -10,7 +10,7 @@ from collections import Counter
 import duckdb
 
 TABLE_NAMES = [
-    "banks", "diseases", "families", "labs", "products", "product_families", "customers",
+    "banks", "diseases", "families", "labs", "products", "product_families", "product_labs", "customers",
     "bank_accounts", "customer_uploads", "order_headers", "order_lines", "change_feed",
 ]
 
