@@ -6,32 +6,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def row_versions(df: DataFrame, key: str) -> DataFrame:
+    """One row per key, with ``agrees``: whether all rows of the key are equal.
+
+    This is a single aggregation on the key: the smallest and largest whole row
+    per key are equal exactly when all rows of the key are equal. Partial
+    aggregation runs before the shuffle, so a key with very many copies never
+    lands whole in one task.
+    """
+    row = F.struct(*[c for c in df.columns if c != key])
+    versions = df.groupBy(key).agg(F.min(row).alias("_lo"), F.max(row).alias("_hi"))
+    return versions.select(key, "_lo.*", F.col("_lo").eqNullSafe(F.col("_hi")).alias("agrees"))
+
+
 def single_version_rows(df: DataFrame, key: str) -> DataFrame:
     """One row per key whose rows are all equal; keys with differing rows are dropped.
 
     Exact copies collapse to one row. A key held by two or more different rows
-    is a conflict and keeps none of them. This is a single aggregation on the
-    key: the smallest and largest whole row per key are equal exactly when all
-    rows of the key are equal. Partial aggregation runs before the shuffle, so
-    a key with very many copies never lands whole in one task.
+    is a conflict and keeps none of them.
     """
-    others = [c for c in df.columns if c != key]
-    row = F.struct(*others)
-    versions = df.groupBy(key).agg(F.min(row).alias("_lo"), F.max(row).alias("_hi"))
-    return versions.where(F.col("_lo").eqNullSafe(F.col("_hi"))).select(key, "_lo.*")
-
-
-def conflicting_rows(df: DataFrame, key: str) -> DataFrame:
-    """Distinct rows of the keys held by two or more different rows."""
-    others = [c for c in df.columns if c != key]
-    row = F.struct(*others)
-    conflicts = (
-        df.groupBy(key)
-        .agg(F.min(row).alias("_lo"), F.max(row).alias("_hi"))
-        .where(~F.col("_lo").eqNullSafe(F.col("_hi")))
-        .select(key)
-    )
-    return df.join(conflicts, key, "left_semi").distinct()
+    return row_versions(df, key).where("agrees").drop("agrees")
+
+
+def conflicting_rows(df: DataFrame, versions: DataFrame, key: str) -> DataFrame:
+    """Distinct rows of the keys whose rows differ, by the :func:`row_versions` of df."""
+    return df.join(versions.where("NOT agrees").select(key), key, "left_semi").distinct()
 
 
 def one_row_per(df: DataFrame, key: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Approximate answers where an estimate is cheaper than the exact result.
 
-Distinct buyers use HyperLogLog++ sketches merged across partitions, so no
-shuffle of (product, customer) pairs is needed; quantiles use Spark's
+Distinct buyers use HyperLogLog sketches merged across partitions. They start
+small and grow with the buyers seen, so rarely sold products stay cheap; quantiles use Spark's
 Greenwald-Khanna summaries instead of a global sort. Product shares need no
 sketch: per-product line counts are combined map-side and are exact.
 """
@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from botica.functions import sql
 
-# Relative standard deviation of the distinct-count sketch: 1%, so an
-# estimate off by 5% is a five-sigma event.
-DISTINCT_RSD = 0.01
+# Base-2 logarithm of the sketch's registers: a standard error of 0.8%, so an
+# estimate off by 5% is a six-sigma event.
+SKETCH_SIZE = 14
 QUANTILES = [0.5, 0.9, 0.99]
 QUANTILE_ACCURACY = 10_000
 SHARE_THRESHOLD = 0.01
@@ -29,7 +29,7 @@ def approx_distinct_buyers_per_product(lines: DataFrame, orders: DataFrame, prod
         .join(buyers, "order_id")
         .join(products.select("product_id"), "product_id", "left_semi")
         .groupBy("product_id")
-        .agg(F.approx_count_distinct("customer_id", DISTINCT_RSD).cast("double").alias("buyers_estimate"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", SKETCH_SIZE)).cast("double").alias("buyers_estimate"))
     )
 
 

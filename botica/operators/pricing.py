@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from botica import schemas
 from botica.functions import sql
+from botica.functions.rows import single_version_rows
 
 LINE_COLUMNS = ["line_id", "order_id", "product_id", "unit_price", "tax_rate", "quantity", "total"]
 ORDER_COLUMNS = ["order_id", "customer_id", "total", "order_date", "status"]
@@ -122,11 +123,14 @@ def inserted_lines(changes: DataFrame, stored_lines: DataFrame) -> DataFrame:
 def refreshed_orders(orders: DataFrame, lines: DataFrame, new_lines: DataFrame, rates: DataFrame) -> DataFrame:
     """Orders with ``new_total`` recomputed where a batch of new lines touches them.
 
-    Only the touched orders' lines (stored and new) are priced and summed;
-    ``touched`` marks them. Other orders carry a null ``new_total``.
+    ``lines`` are the raw stored lines: only ids with a row in a touched order
+    are checked for conflicting rows, priced and summed. ``touched`` marks those
+    orders. Other orders carry a null ``new_total``.
     """
     touched = new_lines.select("order_id").distinct().join(orders.select("order_id"), "order_id", "left_semi")
-    all_lines = lines.select(*LINE_COLUMNS).unionByName(new_lines.select(*LINE_COLUMNS))
+    line_ids = lines.join(touched, "order_id", "left_semi").select("line_id").distinct()
+    stored = single_version_rows(lines.select(*LINE_COLUMNS).join(line_ids, "line_id", "left_semi"), "line_id")
+    all_lines = stored.unionByName(new_lines.select(*LINE_COLUMNS))
     relevant = all_lines.join(touched, "order_id", "left_semi")
     sums = order_line_sums(price_order_lines(relevant, rates))
     return orders.join(sums, "order_id", "left").select(

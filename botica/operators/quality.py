@@ -176,6 +176,27 @@ def check_lengths(tables: dict[str, DataFrame]) -> DataFrame:
     return _union(frames)
 
 
+def _rows_breaking_own_rules(df: DataFrame, table: str) -> DataFrame:
+    """Rows with a value outside its domain or a text that is too long, once per broken rule."""
+    rules = [
+        ("domain", column, F.col(column).isNotNull() & ~F.col(column).isin(*allowed))
+        for (of_table, column), allowed in DOMAINS.items()
+        if of_table == table
+    ] + [("length", column, text_length(column) > TEXT_WIDTH) for column in text_columns(df)]
+    broken = F.array_compact(
+        F.array(
+            F.lit(None).cast("struct<rule: string, column_name: string>"),
+            *[F.when(c, F.struct(F.lit(r).alias("rule"), F.lit(n).alias("column_name"))) for r, n, c in rules],
+        )
+    )
+    return (
+        df.withColumn("_broken", broken)
+        .where(F.size("_broken") > 0)
+        .select(F.to_json(F.struct(*df.columns)).alias("row"), F.explode("_broken").alias("_rule"))
+        .select(F.lit(table).alias("table_name"), "_rule.rule", "_rule.column_name", "row")
+    )
+
+
 def violating_rows(tables: dict[str, DataFrame]) -> DataFrame:
     """Every violating row with its table, rule and column; the row itself as JSON text."""
     frames = []
@@ -212,17 +233,11 @@ def violating_rows(tables: dict[str, DataFrame]) -> DataFrame:
     )
     frames.append(tag(customers.join(shared, "national_id", "left_semi").select(*customers.columns), "customers", "unique", "national_id"))
 
-    for (table, column), allowed in DOMAINS.items():
-        df = tables[table]
-        frames.append(tag(df.where(F.col(column).isNotNull() & ~F.col(column).isin(*allowed)), table, "domain", column))
-
     for child, column, parent in FOREIGN_KEYS:
         frames.append(tag(orphans(tables[child], column, tables[parent]), child, "foreign_key", column))
 
     for table in PRIMARY_KEYS:
-        df = tables[table]
-        for c in text_columns(df):
-            frames.append(tag(df.where(text_length(c) > TEXT_WIDTH), table, "length", c))
+        frames.append(_rows_breaking_own_rules(tables[table], table))
     return _union(frames)
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from botica import schemas
-from botica.functions.rows import conflicting_rows
+from botica.functions.rows import conflicting_rows, row_versions
 from botica.operators import audit
 from botica.operators import changes as ops
 from botica.operators import history, pricing
@@ -21,14 +21,17 @@ def deduplicate_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 def deduplicate_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per line id; ids whose rows disagree go to a quarantine table.
 
-    Writes ``quarantine`` (all distinct rows of conflicting ids) and
-    ``order_lines`` (the kept rows) to a fresh folder; returns the kept rows.
+    Writes ``order_lines`` (a row per id and whether its rows agree) and
+    ``quarantine`` (all distinct rows of conflicting ids) to a fresh folder;
+    returns the rows that agree.
     """
     t = Tables(spark, data_dir)
     out = new_work_dir(spark, "deduplicate_order_lines")
-    conflicting_rows(t.order_lines, "line_id").write.parquet(f"{out}/quarantine")
-    t.valid_lines.write.parquet(f"{out}/order_lines")
-    return spark.read.parquet(f"{out}/order_lines")
+    versions = row_versions(t.order_lines, "line_id")
+    versions.write.partitionBy("agrees").parquet(f"{out}/order_lines")
+    versions = spark.read.schema(versions.schema).parquet(f"{out}/order_lines")
+    conflicting_rows(t.order_lines, versions, "line_id").write.parquet(f"{out}/quarantine")
+    return versions.where("agrees").drop("agrees")
 
 
 def build_audit_log(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@ from decimal import Decimal as D
 
 from pyspark.sql import Row
 
-from botica.operators.changes import orders_as_of
+from botica.operators.changes import append_new_orders, apply_order_changes, delete_orders, orders_as_of
 from botica.operators.quality import validation_summary, violating_rows
 from botica import schemas
 from tests.builders import d, table
@@ -30,3 +30,55 @@ def test_every_text_column_is_checked_for_length(spark):
     tables["product_families"] = table(spark, "product_families", [(1, 1, 1, "A" * 51)])
     found = {(r.table_name, r.rule, r.column_name) for r in validation_summary(violating_rows(tables)).collect()}
     assert ("product_families", "length", "status") in found
+
+
+def order(order_id, customer_id=1, status="DEBE"):
+    return Row(order_id=order_id, customer_id=customer_id, total=D(0), order_date=d("2020-01-01"), status=status)
+
+
+def order_feed(spark, changes):
+    """A made-up change feed of (op, order before, order after), numbered from 1."""
+    at = dt.datetime(2022, 1, 1)
+    return table(
+        spark,
+        "change_feed",
+        [(i + 1, schemas.TABLE_ORDERS, op, old, new, None, None, "ana", at) for i, (op, old, new) in enumerate(changes)],
+    )
+
+
+def test_the_last_change_of_an_order_wins(spark):
+    orders = spark.createDataFrame([order(1), order(1), order(2), order(3)], schemas.ORDERS)
+    feed = order_feed(
+        spark,
+        [
+            ("UPDATE", order(1), order(1, status="PAGADO")),
+            ("UPDATE", order(1), order(1, customer_id=5)),
+            ("DELETE", order(2), None),
+            ("INSERT", None, order(4)),
+            ("DELETE", order(9), None),
+        ],
+    )
+    snapshot, _ = apply_order_changes(orders, feed)
+    assert sorted((r.order_id, r.customer_id, r.status) for r in snapshot.collect()) == [
+        (1, 5, "DEBE"), (3, 1, "DEBE"), (4, 1, "DEBE"),
+    ]
+
+
+def test_new_orders_are_accepted_or_rejected_with_all_reasons(spark):
+    orders = spark.createDataFrame([order(1)], schemas.ORDERS)
+    customers = table(spark, "customers", [(1, "1", "A", "B", None, None, None)])
+    new = [order(1), order(2), order(2), order(None), order(3, customer_id=8, status="debe"), order(4, None, None)]
+    accepted, rejected = append_new_orders(order_feed(spark, [("INSERT", None, o) for o in new]), orders, customers)
+    assert sorted((r.seq, r.order_id) for r in accepted.collect()) == [(2, 2), (6, 4)]
+    assert {r.seq: sorted(r.reasons) for r in rejected.collect()} == {
+        1: ["stored_key"], 3: ["duplicate_key"], 4: ["null_key"], 5: ["domain", "foreign_key"],
+    }
+
+
+def test_orders_with_lines_are_not_deleted(spark):
+    orders = spark.createDataFrame([order(1), order(2), order(2), order(3)], schemas.ORDERS)
+    lines = table(spark, "order_lines", [(1, 1, 1, None, None, 1, None), (2, 7, 1, None, None, 1, None)])
+    feed = order_feed(spark, [("DELETE", order(i), None) for i in (1, 2, 2, 9)])
+    outcome, snapshot = delete_orders(feed, orders, lines)
+    assert sorted(tuple(r) for r in outcome.collect()) == [(1, "refused", 0), (2, "deleted", 2), (9, "missing", 0)]
+    assert sorted(r.order_id for r in snapshot.collect()) == [1, 3]
