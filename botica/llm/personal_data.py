@@ -11,13 +11,18 @@ their place in the original.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from array import array
+from bisect import bisect_right
+from collections.abc import Iterable, Iterator
+from io import StringIO
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from botica.llm.buffers import batches_of
+
 KINDS = ("email", "ip", "card", "phone")
 
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -92,40 +97,58 @@ def plain_spans(text: str) -> list[Span]:
     return sorted(found, key=lambda s: (s.start, KINDS.index(s.kind), s.end))
 
 
-def undisguise(text: str) -> tuple[str, list[tuple[int, int]], list[bool]] | None:
-    """(rewritten text, source span of each of its characters, whether each was rewritten), or None."""
-    out: list[str] = []
-    origin: list[tuple[int, int]] = []
-    changed: list[bool] = []
+class Sources:
+    """Source span of every character of a rewritten text.
+
+    Holds an entry for each rewritten character and each copied run, not for each
+    character, so a long text with few disguises takes little memory.
+    """
+
+    def __init__(self) -> None:
+        self._at, self._start, self._end = array("q"), array("q"), array("q")
+
+    def add(self, at: int, start: int, end: int = -1) -> None:
+        """The character at ``at`` stands for start:end; without an end, a copied run begins there."""
+        self._at.append(at)
+        self._start.append(start)
+        self._end.append(end)
 
-    def emit(letters: str, start: int, end: int) -> None:
-        out.append(letters)
-        origin.extend([(start, end)] * len(letters))
-        changed.extend([True] * len(letters))
+    def __getitem__(self, at: int) -> tuple[int, int]:
+        i = bisect_right(self._at, at) - 1
+        if self._end[i] >= 0:
+            return self._start[i], self._end[i]
+        start = self._start[i] + at - self._at[i]
+        return start, start + 1
 
+
+def undisguise(text: str) -> tuple[str, Sources] | None:
+    """The rewritten text and where its characters came from; None if nothing is disguised."""
+    out, sources = StringIO(), Sources()
+    sources.add(0, 0)
     done = 0
     for m in _DISGUISE.finditer(text):
         a, b = m.span()
-        out.append(text[done:a])
-        origin.extend((i, i + 1) for i in range(done, a))
-        changed.extend([False] * (a - done))
+        out.write(text[done:a])
         done = b
         if m.lastgroup == "swapped":
             c = ord(m[0])
-            emit(chr(c - 0xFEE0) if c > 0xFF00 else m[0].translate(_LOOK_ALIKES), a, b)
+            parts = [(chr(c - 0xFEE0) if c > 0xFF00 else m[0].translate(_LOOK_ALIKES), a, b)]
         elif m.lastgroup == "mark":
-            emit("." if "dot" in m[0].lower() or "." in m[0] else "@", a, b)
+            parts = [("." if "dot" in m[0].lower() or "." in m[0] else "@", a, b)]
         elif m.lastgroup == "spelled":
-            for part in _SPELLED_PART.finditer(m[0]):
-                word = part[0].lower()
-                digit = "+" if word.startswith("plus") else _DIGIT_WORDS.get(word, "")
-                emit(digit, a + part.start(), a + part.end())
+            words = ((part[0].lower(), a + part.start(), a + part.end()) for part in _SPELLED_PART.finditer(m[0]))
+            parts = [("+" if w.startswith("plus") else _DIGIT_WORDS.get(w, ""), i, j) for w, i, j in words]
+        else:
+            parts = []
+        for letter, start, end in parts:
+            if letter:
+                sources.add(out.tell(), start, end)
+                out.write(letter)
+        sources.add(out.tell(), b)
     if not done:
         return None
-    out.append(text[done:])
-    origin.extend((i, i + 1) for i in range(done, len(text)))
-    changed.extend([False] * (len(text) - done))
-    return "".join(out), origin, changed
+    out.write(text[done:])
+    return out.getvalue(), sources
 
 
 def disguised_spans(text: str, plain: list[Span]) -> list[Span]:
@@ -133,11 +156,13 @@ def disguised_spans(text: str, plain: list[Span]) -> list[Span]:
     rewritten = undisguise(text)
     if rewritten is None:
         return []
-    clear, origin, changed = rewritten
+    clear, sources = rewritten
     found = []
     for kind, a, b in plain_spans(clear):
-        span = Span(kind, origin[a][0], origin[b - 1][1])
-        if any(changed[a:b]) and not any(p.start < span.end and span.start < p.end for p in plain):
+        span = Span(kind, sources[a][0], sources[b - 1][1])
+        if clear[a:b] != text[span.start : span.end] and not any(
+            p.start < span.end and span.start < p.end for p in plain
+        ):
             found.append(span)
     return found
 
@@ -180,9 +205,18 @@ def personal_spans(text: Column) -> Column:
     return F.arrow_udf(_find, "array<struct<kind:string,start:int,end:int,disguised:boolean>>")(text)
 
 
-def masked(text: Column) -> Column:
-    """The text with every identifier replaced by its kind, as in ``<email>``; a null stays null."""
-    return F.arrow_udf(_mask, "string")(text)
+def _mask_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for rows, _ in batches_of(batches, "text"):
+        yield rows.set_column(rows.schema.get_field_index("text"), "text", _mask(rows.column("text")))
+
+
+def mask_personal_data(docs: DataFrame) -> DataFrame:
+    """docs with every identifier in ``text`` replaced by its kind, as in ``<email>``; a null stays null.
+
+    Other columns are kept. Rewritten texts leave the task in small slices, so
+    memory does not grow with the rows that arrive together.
+    """
+    return docs.mapInArrow(_mask_rows, docs.schema)
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:

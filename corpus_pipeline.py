@@ -33,9 +33,7 @@ def keep_unleaked(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replaces emails, addresses, card and phone numbers by their kind."""
-    return docs.withColumn("text", personal_data.masked(F.col("text"))).withColumn(
-        "n_chars", F.length("text").cast("long")
-    )
+    return personal_data.mask_personal_data(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -1,9 +1,10 @@
 import random
+import tracemalloc
 
 from pyspark.sql import functions as F
 
 from botica.llm import context_mixing, quality_rules
-from botica.llm.personal_data import disguised_spans, masked, plain_spans
+from botica.llm.personal_data import disguised_spans, mask_personal_data, plain_spans
 from botica.llm.url_filter import judge_pages
 
 RULES = [("com", "/", "allow"), ("shop.com", "/en/", "block"), ("net", "/es/", "block")]
@@ -82,7 +83,7 @@ def test_disguised_identifiers_map_back_to_the_source(spark):
         found += [(s.kind, text[s.start : s.end], True) for s in disguised_spans(text, plain)]
         assert found == ([wanted] if wanted else [])
     docs = spark.createDataFrame([(t,) for t in [*cases, None, ""]], "text string")
-    got = {r.text: r.m for r in docs.withColumn("m", masked(F.col("text"))).collect()}
+    got = {r.given: r.text for r in mask_personal_data(docs.select("text", F.col("text").alias("given"))).collect()}
     assert got[None] is None and got[""] == ""
     for text, wanted in cases.items():
         assert got[text] == (text.replace(wanted[1], f"<{wanted[0]}>") if wanted else text)
@@ -100,3 +101,23 @@ def test_language_model_learns_from_training_documents_only(spark):
     assert max(held_out) < 2 < got[900].bits_per_byte
     assert got[900].n_known == 1 and got[160].n_known == 61 and got[0].train_tokens == 150 * 61
     assert got[901].n_tokens == 1 and got[901].score == got[902].score < 0
+
+
+def test_a_long_text_with_a_disguise_takes_little_memory():
+    text = "word\r\n" * 200_000 + "ana at mail dot example"
+    tracemalloc.start()
+    try:
+        spans = disguised_spans(text, plain_spans(text))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert [text[s.start : s.end] for s in spans] == ["ana at mail dot example"]
+    assert peak < 16 * len(text)
+
+
+def test_invisible_characters_do_not_hide_a_number():
+    # a made-up card number with an invisible character in it
+    text = "card 4111 1111\u200b 1111 1111 end"
+    assert [(s.kind, text[s.start : s.end]) for s in disguised_spans(text, plain_spans(text))] == [
+        ("card", "4111 1111\u200b 1111 1111")
+    ]
