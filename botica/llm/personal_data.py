@@ -152,7 +152,11 @@ def undisguise(text: str) -> tuple[str, Sources] | None:
 
 
 def disguised_spans(text: str, plain: list[Span]) -> list[Span]:
-    """Identifiers that show only once disguises are rewritten; none overlaps a plain one."""
+    """Identifiers that show only once disguises are rewritten.
+
+    One may overlap a plain identifier, since what stands before or after a disguise
+    can be an identifier by itself; those that lie within a plain one of their kind are left out.
+    """
     rewritten = undisguise(text)
     if rewritten is None:
         return []
@@ -161,7 +165,7 @@ def disguised_spans(text: str, plain: list[Span]) -> list[Span]:
     for kind, a, b in plain_spans(clear):
         span = Span(kind, sources[a][0], sources[b - 1][1])
         if clear[a:b] != text[span.start : span.end] and not any(
-            p.start < span.end and span.start < p.end for p in plain
+            p.kind == kind and p.start <= span.start and span.end <= p.end for p in plain
         ):
             found.append(span)
     return found

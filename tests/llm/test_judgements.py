@@ -121,3 +121,13 @@ def test_invisible_characters_do_not_hide_a_number():
     assert [(s.kind, text[s.start : s.end]) for s in disguised_spans(text, plain_spans(text))] == [
         ("card", "4111 1111\u200b 1111 1111")
     ]
+
+
+def test_a_plain_part_does_not_hide_the_disguised_whole(spark):
+    # made-up addresses with a Cyrillic letter in the local part or the top-level domain
+    texts = ["to ivаn@example.com now", "to john@example.cоm now"]
+    for text in texts:
+        spans = disguised_spans(text, plain_spans(text))
+        assert [(s.kind, text[s.start : s.end]) for s in spans] == [("email", text[3:-4])]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    assert {r.text for r in mask_personal_data(docs).collect()} == {"to <email> now"}
