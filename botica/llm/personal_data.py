@@ -2,7 +2,7 @@
 
 Plain identifiers are matched in the text itself. A transducer then rewrites
 disguises to what they stand for: look-alike letters of other scripts, full-width and
-invisible characters, "at" and "dot" spelled out, and runs of digits written as
+invisible characters, "at" and "dot" spelled out, and digits written as
 words. It notes for every character it emits which source characters it came
 from, so identifiers found in the rewritten text are reported, and masked, at
 their place in the original.
@@ -43,15 +43,14 @@ _DIGIT_WORDS = {
     "five": "5", "six": "6", "seven": "7", "eight": "8", "nine": "9",
 }
 _SPELLINGS = "|".join(form for word in _DIGIT_WORDS for form in (word, word.capitalize(), word.upper()))
-#: Fewer words than the digits of the shortest identifier are left alone.
-_SPELLED = rf"\b(?:[Pp]lus[ -]+)?(?:{_SPELLINGS})(?:[ ,-]+(?:{_SPELLINGS})){{6,}}\b"
+_SPELLED = rf"\b(?:[Pp]lus[ -]+)?(?:{_SPELLINGS})(?:[ ,-]+(?:{_SPELLINGS}))*\b|\b[Pp]lus[ -]+(?=[0-9])"
 _BRACKETED = r"\s*[\[({<]\s*(?:at|AT|At|@|dot|DOT|Dot|\.)\s*[\])}>]\s*"
 _SPACED = r"(?<=[A-Za-z0-9]) (?:at|AT) (?=[A-Za-z0-9-]+(?: (?:dot|DOT) [A-Za-z0-9-]+)+)|(?<=[A-Za-z0-9]) (?:dot|DOT) (?=[A-Za-z0-9])"
 
 _SWAPPED = "".join(map(chr, _LOOK_ALIKES)) + "！-～"
-_DISGUISE = re.compile(
-    rf"(?P<swapped>[{_SWAPPED}])|(?P<hidden>[{_INVISIBLE}])|(?P<mark>{_BRACKETED}|{_SPACED})|(?P<spelled>{_SPELLED})"
-)
+_SIGNS = rf"(?P<swapped>[{_SWAPPED}])|(?P<hidden>[{_INVISIBLE}])|(?P<mark>{_BRACKETED}|{_SPACED})"
+_DISGUISE = re.compile(_SIGNS)
+_DISGUISE_OR_DIGIT = re.compile(rf"{_SIGNS}|(?P<spelled>{_SPELLED})")
 _SPELLED_PART = re.compile(rf"[Pp]lus[ -]+|{_SPELLINGS}|[ ,-]+")
 
 
@@ -121,12 +120,12 @@ class Sources:
         return start, start + 1
 
 
-def undisguise(text: str) -> tuple[str, Sources] | None:
+def undisguise(text: str, disguise: re.Pattern[str]) -> tuple[str, Sources] | None:
     """The rewritten text and where its characters came from; None if nothing is disguised."""
     out, sources = StringIO(), Sources()
     sources.add(0, 0)
     done = 0
-    for m in _DISGUISE.finditer(text):
+    for m in disguise.finditer(text):
         a, b = m.span()
         out.write(text[done:a])
         done = b
@@ -156,19 +155,22 @@ def disguised_spans(text: str, plain: list[Span]) -> list[Span]:
 
     One may overlap a plain identifier, since what stands before or after a disguise
     can be an identifier by itself; those that lie within a plain one of their kind are left out.
+    The text is also read with its digit words left alone, since one that merely follows a
+    number ("... 1111 one day") would spoil it.
     """
-    rewritten = undisguise(text)
-    if rewritten is None:
-        return []
-    clear, sources = rewritten
-    found = []
-    for kind, a, b in plain_spans(clear):
-        span = Span(kind, sources[a][0], sources[b - 1][1])
-        if clear[a:b] != text[span.start : span.end] and not any(
-            p.kind == kind and p.start <= span.start and span.end <= p.end for p in plain
-        ):
-            found.append(span)
-    return found
+    found = set()
+    for disguise in (_DISGUISE, _DISGUISE_OR_DIGIT):
+        rewritten = undisguise(text, disguise)
+        if rewritten is None:
+            continue
+        clear, sources = rewritten
+        for kind, a, b in plain_spans(clear):
+            span = Span(kind, sources[a][0], sources[b - 1][1])
+            if clear[a:b] != text[span.start : span.end] and not any(
+                p.kind == kind and p.start <= span.start and span.end <= p.end for p in plain
+            ):
+                found.add(span)
+    return sorted(found, key=lambda s: (s.start, KINDS.index(s.kind), s.end))
 
 
 _SPAN = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("disguised", pa.bool_())])

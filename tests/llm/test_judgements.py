@@ -131,3 +131,18 @@ def test_a_plain_part_does_not_hide_the_disguised_whole(spark):
         assert [(s.kind, text[s.start : s.end]) for s in spans] == [("email", text[3:-4])]
     docs = spark.createDataFrame([(t,) for t in texts], "text string")
     assert {r.text for r in mask_personal_data(docs).collect()} == {"to <email> now"}
+
+
+def test_numbers_partly_or_briefly_spelled_are_found():
+    # made-up numbers
+    cases = {
+        "call +1 415 five five five 2671 now": ("phone", "+1 415 five five five 2671"),
+        "call plus 1 415 555 two six seven 1 now": ("phone", "plus 1 415 555 two six seven 1"),
+        "from one nine two dot one six eight dot one dot one on": ("ip", "one nine two dot one six eight dot one dot one"),
+        "from 10.zero.0.seven on": ("ip", "10.zero.0.seven"),
+        "card ４１１１ 1111 1111 1111 one day": ("card", "４１１１ 1111 1111 1111"),
+        "one of two, three or four. Five": None,
+    }
+    for text, wanted in cases.items():
+        found = [(s.kind, text[s.start : s.end]) for s in disguised_spans(text, plain_spans(text))]
+        assert found == ([wanted] if wanted else [])
