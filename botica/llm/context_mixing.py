@@ -1,15 +1,21 @@
 """Score documents with a language model that mixes bit predictors.
 
 A text is predicted bit by bit. For each of the last 1 to 5 bytes of context,
-a hashed table of fixed size holds how often the next bit was 0 or 1. A
-logistic mixer weighs these predictions, with a set of weights for each
-number of contexts that have been seen before; an adaptive map then corrects
-the mixed probability by how such predictions turned out. The logarithms of
-all bits add up to the probability of the text, and so to its bits per byte.
-
-Training counts runs of six bytes over the whole corpus, sums the tables from
-those counts, and lets tasks learn the weights online, leaving out the run they are
-predicting; the tasks' weights are averaged after each round.
+counts tell how often the next bit was 0 or 1. A logistic mixer weighs these
+predictions, with a set of weights for each number of contexts that have been
+seen before; an adaptive map then corrects the mixed probability by how such
+predictions turned out. The logarithms of all bits add up to the probability of
+the text, and so to its bits per byte.
+
+Runs of six bytes are counted over the whole corpus and stay a Spark table, so
+the model grows with the text and no two contexts share counts. Runs that agree
+in their last GROUPED bytes of context meet in one task, which has all counts of
+their longer contexts; those of shorter contexts are few and go to every task.
+Tasks learn the weights online, leaving out the run they are predicting; the
+tasks' weights are averaged after each round.
+
+Each distinct run is predicted once. Tasks hold the predictions of the most
+frequent runs and leave the others to a join.
 
 For comparison every document also gets a score by its words alone.
 """
@@ -25,19 +31,20 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from botica.llm.buffers import TextSlice, batches_of, find_words, list_array, lower_ascii, mixed, span_hashes
+from botica.llm.buffers import TextSlice, batches_of, find_words, list_array, lower_ascii, span_hashes
 from botica.llm.shared_arrays import share_array, shared_array
 from botica.llm.tables import stored
 
 ORDERS = (1, 2, 3, 4, 5)
-SLOT_BITS = 22
+GROUPED = 3
 ROUNDS = 2
+FREQUENT_RUNS = 1 << 21
 FREQUENT_WORDS = 200_000
 
-_BLOCK = 1024
+_BLOCK = 1 << 18
 _CHUNK = 1 << 14
 _HELD_KEYS = 1 << 21
-_CACHE_BITS = 19
+_SPREADS = (0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)
 _BUCKETS = 33
 _END_BYTE = 10
 _END_WORD = 0
@@ -103,42 +110,65 @@ def _count(batches: Iterable[pa.RecordBatch], keys_of) -> Iterator[pa.RecordBatc
     yield from tally.counts()
 
 
-def _slots(runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each run: the table slot of each context at each of the 8 bits, and the bits."""
-    last = runs & np.uint64(255)
-    shifts = np.arange(8, dtype=np.uint64)
-    nodes = (last[:, None] | np.uint64(256)) >> (np.uint64(8) - shifts)
-    bits = (last[:, None] >> (np.uint64(7) - shifts) & np.uint64(1)).astype(np.float32)
-    spread = nodes * np.uint64(0x9E3779B97F4A7C15)
-    slots = np.empty((len(ORDERS), len(runs), 8), np.int64)
-    for k, order in enumerate(ORDERS):
-        context = mixed((runs >> np.uint64(8) & np.uint64((1 << 8 * order) - 1)) * np.uint64(8) + np.uint64(order))
-        slots[k] = (context[:, None] + spread) * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(64 - SLOT_BITS)
-    return slots, bits
-
+def bit_totals(runs: np.ndarray, n: np.ndarray, order: int) -> np.ndarray:
+    """Counts by the last ``order`` bytes of context, a column for each distinct context and byte.
 
-def _tabulate(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Adds the counts of a partition's runs into one table of fixed size, sent on in blocks."""
-    table = np.zeros((1 << SLOT_BITS) * 2, np.float32)
+    The first row holds the context and byte, ascending; the others how often the
+    context was followed by a byte that begins with the same 0 to 8 bits.
+    """
+    keys, which = np.unique(_with_context(runs, order), return_inverse=True)
+    weights = np.bincount(which, n, len(keys))
+    rows = [keys.astype(np.float64)]
+    for depth in range(9):
+        begins = keys >> np.uint64(8 - depth)
+        opens = np.append(True, begins[1:] != begins[:-1])[: len(keys)]
+        rows.append(np.add.reduceat(weights, np.flatnonzero(opens))[np.cumsum(opens) - 1] if len(keys) else weights)
+    return np.stack(rows)
+
+
+def _with_context(runs: np.ndarray, order: int) -> np.ndarray:
+    return runs & np.uint64((1 << 8 * (order + 1)) - 1)
+
+
+def _bit_counts(runs: np.ndarray, totals: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(zeros, ones) after each context at each of a run's 8 bits, and the bits."""
+    bits = (runs[:, None] >> np.arange(7, -1, -1, dtype=np.uint64) & np.uint64(1)).astype(np.float32)
+    zeros, ones = np.empty((2, len(ORDERS), len(runs), 8), np.float32)
+    for k, (order, table) in enumerate(zip(ORDERS, totals, strict=True)):
+        seen = table[1:, np.searchsorted(table[0], _with_context(runs, order).astype(np.float64))].T
+        same, other = seen[:, 1:], seen[:, :-1] - seen[:, 1:]
+        ones[k], zeros[k] = np.where(bits == 1, same, other), np.where(bits == 1, other, same)
+    return zeros, ones, bits
+
+
+def _whole_groups(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Blocks of rows sorted by ``near``, none of whose values is split between two blocks."""
+    held, size, enough = [], 0, _BLOCK
     for batch in batches:
-        runs, n = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("key", "n"))
-        for a in range(0, len(runs), _CHUNK):
-            slots, bits = _slots(runs[a : a + _CHUNK].view(np.uint64))
-            at, which = np.unique(slots * 2 + bits.astype(np.int64), return_inverse=True)
-            weights = np.broadcast_to(n[a : a + _CHUNK, None], slots.shape)
-            table[at] += np.bincount(which.ravel(), weights.ravel(), len(at))
-    blocks = table.reshape(-1, _BLOCK * 2)
-    used = np.flatnonzero(blocks.any(1))
-    for a in range(0, len(used), 256):
-        part = used[a : a + 256]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(part, pa.int32()), pa.array([blocks[i].tobytes() for i in part], pa.binary())], ["block", "counts"]
-        )
-
-
-def _sum_blocks(rows: pa.Table) -> pa.Table:
-    total = sum(np.frombuffer(x.as_buffer(), np.float32).astype(np.float64) for x in rows.column("counts"))
-    return pa.table({"block": rows.column("block").slice(0, 1), "counts": [total.astype(np.float32).tobytes()]})
+        held.append(batch)
+        size += len(batch)
+        if size >= enough:
+            rows = pa.Table.from_batches(held).combine_chunks()
+            near = rows.column("near").to_numpy()
+            whole = int(np.searchsorted(near, near[-1]))
+            if whole:
+                yield rows.slice(0, whole)
+            held, size = rows.slice(whole).to_batches(), size - whole
+            enough = max(_BLOCK, 2 * size)
+    if size:
+        yield pa.Table.from_batches(held).combine_chunks()
+
+
+def _counted(batches: Iterable[pa.RecordBatch], short: list[str]) -> Iterator[tuple]:
+    """(rows, places among them, n, zeros, ones, bits) of mixed chunks of runs."""
+    shared = [shared_array(name) for name in short]
+    for rows in _whole_groups(batches):
+        runs, n = rows.column("key").to_numpy().view(np.uint64), rows.column("n").to_numpy()
+        totals = shared + [bit_totals(runs, n, order) for order in ORDERS if order >= GROUPED]
+        steps = -(-len(runs) // _CHUNK)
+        for a in range(steps):
+            places = np.arange(a, len(runs), steps)
+            yield rows, places, n[places], *_bit_counts(runs[places], totals)
 
 
 class Mixer:
@@ -172,17 +202,14 @@ class Mixer:
         np.add.at(self.turned_out[1], (known, bucket), n * bits)
 
 
-def _learn(batches: Iterable[pa.RecordBatch], table: str, weights: np.ndarray) -> Iterator[pa.RecordBatch]:
-    counts, mixer, total = shared_array(table), Mixer(weights.copy()), 0
-    for batch in batches:
-        runs, n = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("key", "n"))
-        for a in range(0, len(runs), _CHUNK):
-            slots, bits = _slots(runs[a : a + _CHUNK].view(np.uint64))
-            weight = np.broadcast_to(n[a : a + _CHUNK, None], bits.shape).astype(np.float64)
-            zeros = np.maximum(counts[slots, 0] - (1 - bits), 0)
-            ones = np.maximum(counts[slots, 1] - bits, 0)
-            mixer.learn(zeros, ones, bits, weight)
-            total += int(n[a : a + _CHUNK].sum())
+def _learn(batches: Iterable[pa.RecordBatch], short: list[str], weights: np.ndarray) -> Iterator[pa.RecordBatch]:
+    mixer, total = Mixer(weights.copy()), 0
+    for _, _, n, zeros, ones, bits in _counted(batches, short):
+        known = n > 0
+        n, zeros, ones, bits = n[known], zeros[:, known], ones[:, known], bits[known]
+        weight = np.broadcast_to(n[:, None], bits.shape).astype(np.float64)
+        mixer.learn(np.maximum(zeros - (1 - bits), 0), np.maximum(ones - bits, 0), bits, weight)
+        total += int(n.sum())
     if total:
         values = np.concatenate([mixer.weights.ravel() * total, mixer.turned_out.ravel()])
         yield pa.RecordBatch.from_arrays(
@@ -191,37 +218,50 @@ def _learn(batches: Iterable[pa.RecordBatch], table: str, weights: np.ndarray) -
         )
 
 
-class ByteModel:
-    """In a task: log10 probabilities of bytes after their contexts, the latest ones kept at hand."""
-
-    def __init__(self, table: str, mixer: Mixer):
-        self._counts, self._mixer = shared_array(table), mixer
-        self._keys = np.full(1 << _CACHE_BITS, (1 << 64) - 1, np.uint64)
-        self._values = np.zeros(1 << _CACHE_BITS)
-
-    def log10(self, runs: np.ndarray) -> np.ndarray:
-        place = (runs * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - _CACHE_BITS)).astype(np.int64)
-        out = self._values[place]
-        new = np.flatnonzero(self._keys[place] != runs)
-        distinct, which = np.unique(runs[new], return_inverse=True)
-        values = np.zeros(len(distinct))
-        for a in range(0, len(distinct), _CHUNK):
-            slots, bits = _slots(distinct[a : a + _CHUNK])
-            p, *_ = self._mixer.predict(self._counts[slots, 0], self._counts[slots, 1])
-            values[a : a + _CHUNK] = np.log10(np.where(bits == 1, p, 1 - p)).sum(1)
-        out[new] = values[which]
-        self._keys[place[new]] = runs[new]
-        self._values[place[new]] = out[new]
-        return out
-
-
-def _score(batches: Iterable[pa.RecordBatch], table: str, mixer: Mixer, words: str) -> Iterator[pa.RecordBatch]:
-    model, (known, counts) = ByteModel(table, mixer), shared_array(words)
+def _predict(batches: Iterable[pa.RecordBatch], short: list[str], mixer: Mixer) -> Iterator[pa.RecordBatch]:
+    """log10 of the probability of each run's last byte after the others."""
+    for rows, places, _, zeros, ones, bits in _counted(batches, short):
+        p, *_ = mixer.predict(zeros, ones)
+        taken = rows.select(["key", "uses"]).take(pa.array(places)).combine_chunks().to_batches()[0]
+        yield taken.append_column("log", pa.array(np.log10(np.where(bits == 1, p, 1 - p)).sum(1).astype(np.float64)))
+
+
+def _places(runs: np.ndarray, spread: int, slots: int) -> np.ndarray:
+    return (runs * np.uint64(spread) >> np.uint64(32)).astype(np.int64) & (slots - 1)
+
+
+def lookup_table(runs: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Runs and their values, each at one of its few places; of runs that want one place the first gets it."""
+    slots = 1 << max(10, int(2 * len(runs)).bit_length())
+    table = np.full((slots, 2), -1, np.int64)
+    for spread in _SPREADS:
+        place, first = np.unique(_places(runs, spread, slots), return_index=True)
+        free = table[place, 0] == -1
+        place, first = place[free], first[free]
+        table[place, 0], table[place, 1] = runs[first].view(np.int64), values[first].view(np.int64)
+        runs, values = np.delete(runs, first), np.delete(values, first)
+    return table
+
+
+def look_up(table: np.ndarray, runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The value of every run, 0 where the table lacks it, and the places of those it lacks."""
+    out, missing = np.zeros(len(runs)), np.arange(len(runs))
+    for spread in _SPREADS:
+        rows = table[_places(runs[missing], spread, len(table))]
+        found = rows[:, 0] == runs[missing].view(np.int64)
+        out[missing[found]] = rows[found, 1].view(np.float64)
+        missing = missing[~found]
+    return out, missing
+
+
+def _score(batches: Iterable[pa.RecordBatch], predictions: str, words: str) -> Iterator[pa.RecordBatch]:
+    predicted, (known, counts) = shared_array(predictions), shared_array(words)
     known, first_row = known.view(np.uint64), TaskContext.get().partitionId() << 33
     for rows, piece in batches_of(batches, "text"):
         piece = lower_ascii(piece)
         runs, ends = _runs(piece)
-        score = np.add.reduceat(model.log10(runs), ends[:-1])
+        logs, missing = look_up(predicted, runs)
+        score = np.add.reduceat(logs, ends[:-1])
         tokens, bounds = _tokens(piece)
         at = np.minimum(np.searchsorted(known, tokens), max(len(known) - 1, 0))
         frequent = known[at] == tokens if len(known) else np.zeros(len(tokens), bool)
@@ -237,30 +277,36 @@ def _score(batches: Iterable[pa.RecordBatch], table: str, mixer: Mixer, words: s
                 pa.array(np.add.reduceat(found, bounds[:-1])),
                 pa.array(np.add.reduceat(frequent.astype(np.int64), bounds[:-1])),
                 list_array(tokens[~frequent].view(np.int64), rare, pa.int64()),
+                list_array(runs[missing].view(np.int64), np.searchsorted(missing, ends), pa.int64()),
             ],
-            ["row", "doc_id", "n_tokens", "n_bytes", "score", "frequent_log", "n_frequent", "rare"],
+            ["row", "doc_id", "n_tokens", "n_bytes", "score", "frequent_log", "n_frequent", "rare", "rare_runs"],
         )
         first_row += len(piece)
 
 
-def train(docs: DataFrame) -> tuple[str, Mixer]:
-    """The shared table of bit counts and the mixer learned from docs (text)."""
+def predicted_runs(marked: DataFrame) -> DataFrame:
+    """(key, uses, log) of every distinct run in marked (text, in_training), learned from the training rows."""
+    parts = [
+        marked.where(chosen)
+        .select("text")
+        .mapInArrow(partial(_count, keys_of=_runs), "key long, uses long")
+        .withColumn("n", F.col("uses") if learned else F.lit(0).cast("long"))
+        for chosen, learned in (("in_training", True), ("NOT in_training", False))
+    ]
     runs = stored(
-        docs.select("text").mapInArrow(partial(_count, keys_of=_runs), "key long, n long").groupBy("key").agg(F.sum("n").alias("n")),
-        "runs",
-    )
-    blocks = (
-        runs.mapInArrow(_tabulate, "block int, counts binary")
-        .groupBy("block")
-        .applyInArrow(_sum_blocks, "block int, counts binary")
+        parts[0].unionByName(parts[1]).groupBy("key").agg(F.sum("uses").alias("uses"), F.sum("n").alias("n")), "runs"
     )
-    table = np.zeros((1 << SLOT_BITS, 2), np.float32)
-    for row in blocks.toLocalIterator():
-        table[row.block * _BLOCK : (row.block + 1) * _BLOCK] = np.frombuffer(row.counts, np.float32).reshape(-1, 2)
-    name, mixer = share_array(docs.sparkSession, table), Mixer()
+    last = F.col("key").bitwiseAND(F.lit((1 << 8 * GROUPED) - 1))
+    few = runs.groupBy(last.alias("key")).agg(F.sum("n").alias("n")).toArrow()
+    keys, n = few.column("key").to_numpy().view(np.uint64), few.column("n").to_numpy()
+    short = [share_array(marked.sparkSession, bit_totals(keys, n, order)) for order in ORDERS if order < GROUPED]
+
+    near = F.shiftright("key", 8).bitwiseAND(F.lit((1 << 8 * GROUPED) - 1))
+    grouped = runs.withColumn("near", near).repartition("near").sortWithinPartitions("near", "key")
+    mixer = Mixer()
     for _ in range(ROUNDS):
-        learned = runs.mapInArrow(
-            partial(_learn, table=name, weights=mixer.weights), "place int, value double, n long"
+        learned = grouped.mapInArrow(
+            partial(_learn, short=short, weights=mixer.weights), "place int, value double, n long"
         )
         rows = learned.groupBy("place").agg(F.sum("value"), F.sum("n")).orderBy("place").collect()
         if rows:
@@ -269,7 +315,22 @@ def train(docs: DataFrame) -> tuple[str, Mixer]:
             mixer = Mixer(
                 (values[:size] / n).reshape(mixer.weights.shape), values[size:].reshape(mixer.turned_out.shape)
             )
-    return name, mixer
+    return stored(
+        grouped.mapInArrow(partial(_predict, short=short, mixer=mixer), "key long, uses long, log double"), "predictions"
+    )
+
+
+def _most_used(predictions: DataFrame) -> np.ndarray:
+    """Lookup table of the runs used most, FREQUENT_RUNS at most."""
+    size = F.floor(8 * F.log2("uses"))
+    least, total = None, 0
+    for row in sorted(predictions.groupBy(size.alias("size")).count().collect(), reverse=True):
+        total += row["count"]
+        if total > FREQUENT_RUNS:
+            break
+        least = row["size"]
+    top = predictions.where(F.lit(False) if least is None else size >= least).toArrow().sort_by([("uses", "descending")])
+    return lookup_table(top.column("key").to_numpy().view(np.uint64), top.column("log").to_numpy())
 
 
 def score_documents(docs: DataFrame, training: Column) -> DataFrame:
@@ -285,7 +346,8 @@ def score_documents(docs: DataFrame, training: Column) -> DataFrame:
     """
     marked = docs.select("doc_id", "text", F.coalesce(training, F.lit(False)).alias("in_training"))
     learned = marked.where("in_training")
-    table, mixer = train(learned)
+    predictions = predicted_runs(marked)
+    predicted = share_array(docs.sparkSession, _most_used(predictions))
     words = stored(
         learned.select("text").mapInArrow(partial(_count, keys_of=_tokens), "key long, n long").groupBy("key").agg(F.sum("n").alias("n")),
         "words",
@@ -296,9 +358,9 @@ def score_documents(docs: DataFrame, training: Column) -> DataFrame:
     shared = share_array(docs.sparkSession, frequent)
     scored = stored(
         marked.select("doc_id", "text").mapInArrow(
-            partial(_score, table=table, mixer=mixer, words=shared),
+            partial(_score, predictions=predicted, words=shared),
             "row long, doc_id long, n_tokens long, n_bytes long, score double, frequent_log double, "
-            "n_frequent long, rare array<long>",
+            "n_frequent long, rare array<long>, rare_runs array<long>",
         ),
         "scores",
     )
@@ -308,14 +370,21 @@ def score_documents(docs: DataFrame, training: Column) -> DataFrame:
         .groupBy("row")
         .agg(F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.1)).alias("rare_log"), F.count("n").alias("n_rare"))
     )
+    rare_runs = (
+        scored.select("row", F.explode("rare_runs").alias("key"))
+        .join(predictions, "key")
+        .groupBy("row")
+        .agg(F.sum("log").alias("rare_score"))
+    )
     nothing = F.lit(0)
+    score = F.col("score") + F.coalesce("rare_score", nothing)
     every = float(np.log10(totals[0] + 0.1 * (totals[1] + 1)))
-    return scored.join(rare, "row", "left").select(
+    return scored.join(rare, "row", "left").join(rare_runs, "row", "left").select(
         "doc_id",
         "n_tokens",
         (F.col("n_frequent") + F.coalesce("n_rare", nothing)).alias("n_known"),
         F.lit(int(totals[0])).cast("long").alias("train_tokens"),
         (F.col("frequent_log") + F.coalesce("rare_log", nothing) - F.col("n_tokens") * every).alias("base_score"),
-        "score",
-        (-F.col("score") / F.lit(float(np.log10(2))) / F.col("n_bytes")).alias("bits_per_byte"),
+        score.alias("score"),
+        (-score / F.lit(float(np.log10(2))) / F.col("n_bytes")).alias("bits_per_byte"),
     )

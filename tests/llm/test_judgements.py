@@ -1,6 +1,7 @@
 import random
 import tracemalloc
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from botica.llm import context_mixing, quality_rules
@@ -103,6 +104,25 @@ def test_language_model_learns_from_training_documents_only(spark):
     assert got[901].n_tokens == 1 and got[901].score == got[902].score < 0
 
 
+def test_each_context_has_counts_of_its_own(spark, monkeypatch):
+    rng = random.Random(10)
+    texts = ["".join(rng.choice("abcdefgh ") for _ in range(300)) for _ in range(40)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    runs = context_mixing.predicted_runs(docs.withColumn("in_training", F.lit(True)))
+    seen = {(" ".join(t.split()) + " \n")[max(0, i - 5) : i + 1] for t in texts for i in range(len(" ".join(t.split())) + 2)}
+    assert runs.count() == runs.select("key").distinct().count() == len(seen)
+
+    keys = np.array([0x6161, 0x6162, 0x6261], np.uint64)
+    _, seen_after, *_, same = context_mixing.bit_totals(keys, np.array([3, 2, 5]), 1)
+    assert list(seen_after) == [5, 5, 5] and list(same) == [3, 2, 5]
+
+    # Scores do not depend on how many predictions the tasks hold.
+    whole = {r.doc_id: r.score for r in context_mixing.score_documents(docs, F.col("doc_id") < 30).collect()}
+    monkeypatch.setattr(context_mixing, "FREQUENT_RUNS", 50)
+    part = {r.doc_id: r.score for r in context_mixing.score_documents(docs, F.col("doc_id") < 30).collect()}
+    assert all(abs(whole[i] - part[i]) < 1e-6 for i in whole)
+
+
 def test_a_long_text_with_a_disguise_takes_little_memory():
     text = "word\r\n" * 200_000 + "ana at mail dot example"
     tracemalloc.start()
