@@ -17,7 +17,7 @@ No bucket of candidates is expanded into all its pairs:
 
 Every link is confirmed on the full shingle sets. Shingles are told apart by
 48-bit hashes. A pair at exactly 0.8 shares no band with a probability of about
-1 in 100,000; in the third step its estimate may also fall short, in about 0.4% of cases.
+1 in 100,000; its estimate falls short far more rarely.
 """
 
 from __future__ import annotations
@@ -49,9 +49,7 @@ BANDS = 22
 ROWS_PER_BAND = 4
 
 #: How far below the wanted similarity an estimate may lie, with a standard error of 0.03 at 0.8.
-#: The second holds for pairs that no hub has joined.
-HUB_MARGIN = 0.2
-PAIR_MARGIN = 0.08
+MARGIN = 0.2
 
 _FACTORS = np.random.default_rng(7).integers(0, 1 << 32, (2, PERMUTATIONS), np.uint64).astype(np.uint32)
 _FACTORS[0] |= 1
@@ -175,6 +173,20 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
+def pairs_across_groups(members: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of one bucket but different components that may be similar, each once."""
+    x, y = members.alias("x"), members.alias("y")
+    return x.join(
+        y,
+        (F.col("x.bucket") == F.col("y.bucket"))
+        & (F.col("x.rep") < F.col("y.rep"))
+        & (F.col("x.component") != F.col("y.component"))
+        & (100 * F.least("x.n_shingles", "y.n_shingles") >= percent * F.greatest("x.n_shingles", "y.n_shingles"))
+        & (similarity_estimate(F.col("x.bits"), F.col("y.bits")) >= percent / 100 - MARGIN)
+        & (F.array_min(F.array_intersect("x.bands", "y.bands")) == F.col("x.bucket")),
+    ).select(F.col("x.rep").alias("a"), F.col("y.rep").alias("b"))
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
     """(doc_id, n_shingles, component_id, kept) for every row of docs (doc_id, text).
 
@@ -219,7 +231,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
     close = (
         pairs.join(bits_a, "a")
         .join(bits_b, "b")
-        .where(similarity_estimate(F.col("bits_a"), F.col("bits_b")) >= wanted - HUB_MARGIN)
+        .where(similarity_estimate(F.col("bits_a"), F.col("bits_b")) >= wanted - MARGIN)
         .select("a", "b")
     )
     links = stored(_confirmed(close, sets, percent), "hub-links")
@@ -237,17 +249,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
     open_members = stored(
         placed.join(split, "bucket").join(reps.select("rep", "n_shingles", "bits", "bands"), "rep"), "open-buckets"
     )
-    x, y = open_members.alias("x"), open_members.alias("y")
-    others = x.join(
-        y,
-        (F.col("x.bucket") == F.col("y.bucket"))
-        & (F.col("x.rep") < F.col("y.rep"))
-        & (F.col("x.component") != F.col("y.component"))
-        & (100 * F.least("x.n_shingles", "y.n_shingles") >= percent * F.greatest("x.n_shingles", "y.n_shingles"))
-        & (similarity_estimate(F.col("x.bits"), F.col("y.bits")) >= wanted - PAIR_MARGIN)
-        & (F.array_min(F.array_intersect("x.bands", "y.bands")) == F.col("x.bucket")),
-    ).select(F.col("x.rep").alias("a"), F.col("y.rep").alias("b"))
-    links = links.unionByName(_confirmed(others, sets, percent))
+    links = links.unionByName(_confirmed(pairs_across_groups(open_members, percent), sets, percent))
 
     groups = connected_components(links).withColumnRenamed("node", "rep")
     classes = reps.join(groups, "rep", "left").select(*texts, F.coalesce("component", "rep").alias("component"))

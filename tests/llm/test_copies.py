@@ -4,7 +4,7 @@ from itertools import combinations
 
 from botica.llm.components import connected_components
 from botica.llm.contamination import contaminated, without_contaminated
-from botica.llm.near_duplicates import near_duplicates
+from botica.llm.near_duplicates import near_duplicates, pairs_across_groups
 from botica.llm.repeated_passages import remove_repeated_passages
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -48,6 +48,16 @@ def test_near_duplicates_match_brute_force(spark):
     assert near_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_a_low_estimate_does_not_drop_a_pair(spark):
+    # 57 of 256 minima differ, an estimate of 0.70, as some pairs at 0.8 have.
+    bits = [int("01" * 32, 2), int("01" * 25, 2), *[0] * 6]
+    rows = [(5, 1, 1, 100, [0] * 8, [5]), (5, 2, 2, 100, bits, [5]), (5, 3, 3, 70, [0] * 8, [5])]
+    members = spark.createDataFrame(
+        rows, "bucket long, rep long, component long, n_shingles long, bits array<long>, bands array<long>"
+    )
+    assert [tuple(r) for r in pairs_across_groups(members, 80).collect()] == [(1, 2)]
+
+
 def test_repeated_passages_match_brute_force(spark):
     rng = random.Random(5)
     texts = {i: " ".join(rng.choice("ab") for _ in range(rng.randrange(60))) for i in range(150)}
