@@ -39,16 +39,44 @@ def page_key(url: Column) -> Column:
     return F.when(host_of(url) != "", F.concat(place, F.regexp_replace(query, "[?&]$", "")))
 
 
+def without_dots(path: Column) -> Column:
+    """The path with its . and .. steps taken."""
+    steps = F.split(F.regexp_replace(path, r"(/\.{1,2})$", "$1/"), "/")
+    taken = F.aggregate(
+        steps,
+        F.array().cast("array<string>"),
+        lambda done, step: F.when(step == ".", done)
+        .when(step == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(1))))
+        .otherwise(F.concat(done, F.array(step))),
+    )
+    return F.array_join(taken, "/")
+
+
+def absolute_url(source: Column, target: Column) -> Column:
+    """Where a link on the page source leads; null if that is no page, as for mailto:."""
+    site = F.concat(F.regexp_extract(source, "(?s)^(.*?:)//", 1), F.lit("//"), host_of(source))
+    place = F.regexp_extract(target, r"(?s)^[^?#]*", 0)
+    rest = F.substring(target, F.length(place) + 1, F.length(target))
+    folder = F.concat(F.lit("/"), F.regexp_replace(path_of(source), r"(?s)^/|[^/]*$", ""))
+    path = (
+        F.when(place == "", path_of(source))
+        .when(place.startswith("/"), without_dots(place))
+        .otherwise(without_dots(F.concat(folder, place)))
+    )
+    return (
+        F.when(target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*://"), target)
+        .when(target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:") | (host_of(source) == ""), F.lit(None))
+        .when(target.startswith("//"), F.concat(F.regexp_extract(source, "(?s)^(.*?:)//", 1), target))
+        .when(target.startswith("#"), source)
+        .otherwise(F.concat(site, path, rest))
+    )
+
+
 def page_links(pages: DataFrame) -> DataFrame:
     """(source, target) urls of the canonical link and the refresh redirect in each page's html."""
     targets = F.array(F.regexp_extract("html", _CANONICAL, 1), F.regexp_extract("html", _REFRESH, 1))
     found = pages.select(F.col("url").alias("source"), F.explode(targets).alias("target")).where("target != ''")
-    scheme = F.regexp_extract("source", "(?s)^(.*?:)//", 1)
-    absolute = (
-        F.when(F.col("target").contains("://"), F.col("target"))
-        .when(F.col("target").startswith("//"), F.concat(scheme, "target"))
-        .when(F.col("target").startswith("/"), F.concat(scheme, F.lit("//"), host_of(F.col("source")), "target"))
-    )
+    absolute = absolute_url(F.col("source"), F.col("target"))
     return found.select("source", absolute.alias("target")).where("source IS NOT NULL AND target IS NOT NULL")
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from botica.llm import context_mixing, quality_rules
 from botica.llm.personal_data import disguised_spans, mask_personal_data, plain_spans
-from botica.llm.url_filter import judge_pages
+from botica.llm.url_filter import absolute_url, judge_pages
 
 RULES = [("com", "/", "allow"), ("shop.com", "/en/", "block"), ("net", "/es/", "block")]
 
@@ -40,6 +40,33 @@ def test_rules_and_aliases_decide_on_pages(spark):
     assert judge_pages(pages.limit(0), rules).count() == 0
 
 
+def test_relative_links_lead_to_pages_of_the_same_site(spark):
+    page = "https://a.org/x/y/z.html?p=1"
+    cases = {
+        "index.html": "https://a.org/x/y/index.html",
+        "../en/": "https://a.org/x/en/",
+        "../../../..": "https://a.org/",
+        "./b/./c?u=../d": "https://a.org/x/y/b/c?u=../d",
+        "?id=1": "https://a.org/x/y/z.html?id=1",
+        "/login?next=http://x.com/": "https://a.org/login?next=http://x.com/",
+        "//b.org/1": "https://b.org/1",
+        "http://b.org/1": "http://b.org/1",
+        "mailto:ann": None,
+    }
+    links = spark.createDataFrame([(page, t) for t in cases], "source string, target string")
+    found = links.select("target", absolute_url(F.col("source"), F.col("target")).alias("url")).collect()
+    assert {r.target: r.url for r in found} == cases
+
+    refresh = '<meta http-equiv="refresh" content="0; url={}">'
+    pages = [
+        (1, "http://q.net/fr/1", refresh.format("../es/1")),
+        (2, "http://q.org", refresh.format("/login?next=http://q.net/es/1")),
+    ]
+    rules = spark.createDataFrame(RULES, "host string, path string, verdict string")
+    judged = judge_pages(spark.createDataFrame(pages, "page_id long, url string, html string"), rules).collect()
+    assert {r.page_id: r.verdict for r in judged} == {1: "block", 2: "allow"}
+
+
 def test_statistics_of_texts(spark):
     texts = [None, "", "a b c a b c", "x  y\n# z\n\nx  y\n \n", "a a a a", "é|é $"]
     docs = spark.createDataFrame([(i, t, 1) for i, t in enumerate(texts)], "doc_id long, text string, kept int")
