@@ -60,6 +60,18 @@ def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.
     return mixed((sums[ends] - sums[starts]) * _powers_of(_INVERSE, len(values) + 1)[starts])
 
 
+def rolling_sums(values: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.uint64]:
+    """For hashes of edited sequences: running sums of value * base**place, base**place, and 1 / base.
+
+    The difference of two sums is the hash of the values between them; dividing by
+    the base moves them one place down.
+    """
+    power = _powers_of(_BASE, int(places.max()) + 1 if len(places) else 0)[places]
+    sums = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * power, out=sums[1:])
+    return sums, power, np.uint64(_INVERSE)
+
+
 @dataclass
 class TextSlice:
     """Consecutive texts of a batch: text i is data[offsets[i]:offsets[i + 1]]."""
@@ -106,8 +118,21 @@ def lower_ascii(piece: TextSlice) -> TextSlice:
     return TextSlice(piece.first, _LOWER[piece.data], piece.offsets)
 
 
-def find_words(piece: TextSlice) -> Words:
-    inside = ~_SPACES[piece.data]
+def byte_class(*ranges: tuple[int, int]) -> np.ndarray:
+    """A table of all byte values that is true inside the given ranges, ends included."""
+    table = np.zeros(256, bool)
+    for low, high in ranges:
+        table[low : high + 1] = True
+    return table
+
+
+def find_words(piece: TextSlice, letters: np.ndarray = ~_SPACES) -> Words:
+    """Longest runs of bytes that ``letters`` holds true for, none across two texts."""
+    return runs_of(piece, letters[piece.data])
+
+
+def runs_of(piece: TextSlice, inside: np.ndarray) -> Words:
+    """Longest runs of bytes marked in ``inside``, none across two texts."""
     n = len(inside)
     before = np.zeros(n + 1, bool)
     before[1:] = inside

@@ -11,10 +11,12 @@ from botica.llm import (
     bpe,
     contamination,
     context_mixing,
+    importance_resampling,
     near_duplicates,
     personal_data,
     quality_rules,
     repeated_passages,
+    similarity_join,
     token_counts,
     token_files,
     url_filter,
@@ -123,3 +125,15 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return contamination.contaminated(
         read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")
     )
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share most of their shingles of five words, with no link missed."""
+    return similarity_join.similar_documents(read_table(spark, data_dir, "documents"))
+
+
+def documents_like_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A twentieth of the documents, drawn for their likeness to the benchmark texts."""
+    return importance_resampling.resample(
+        read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")
+    )

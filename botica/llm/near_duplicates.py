@@ -6,14 +6,9 @@ kept, packed into 64-bit words; counting equal groups of bits estimates the
 similarity of two sets once chance collisions are taken off. Candidates are
 documents that agree on all minima of a band.
 
-No bucket of candidates is expanded into all its pairs:
-
-1. documents with equal sets are one representative from the start;
-2. each bucket's members are compared with the member that shares most
-   buckets with others, which joins most of a large group of near copies;
-3. only where a bucket still spans several groups are members of different
-   groups compared, each pair once, and only if their packed bits allow the
-   wanted similarity.
+Documents with equal sets are one representative from the start. No bucket of
+candidates is expanded into all its pairs (see :mod:`botica.llm.set_links`), and
+where pairs are formed, the packed bits decide which are worth comparing.
 
 Every link is confirmed on the full shingle sets. Shingles are told apart by
 48-bit hashes. A pair at exactly 0.8 shares no band with a probability of about
@@ -30,17 +25,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from botica.llm.buffers import (
-    batches_of,
-    find_words,
-    list_array,
-    lower_ascii,
-    mixed,
-    sequence_hashes,
-    span_hashes,
-    starts_of_runs,
+from botica.llm.buffers import batches_of, list_array, mixed
+from botica.llm.set_links import (
+    IDENTITY,
+    links_in_buckets,
+    set_identities,
+    sets_in_buckets,
+    shingle_sets,
+    with_components,
 )
-from botica.llm.components import connected_components
 from botica.llm.tables import stored
 
 PERMUTATIONS = 256
@@ -53,28 +46,6 @@ MARGIN = 0.2
 
 _FACTORS = np.random.default_rng(7).integers(0, 1 << 32, (2, PERMUTATIONS), np.uint64).astype(np.uint32)
 _FACTORS[0] |= 1
-_SETS = 1 << 16
-
-
-def shingle_sets(piece, shingle: int) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct 48-bit shingle hashes of every text, ascending within a text, and their bounds.
-
-    A text with fewer words than a shingle has its whole word sequence as its
-    one shingle; a text without words has none.
-    """
-    piece = lower_ascii(piece)
-    words = find_words(piece)
-    hashes = span_hashes(piece.data, words.starts, words.ends)
-    values = sequence_hashes(hashes, shingle)
-    at = np.flatnonzero(starts_of_runs(words.bounds, shingle, len(hashes))[: len(values)])
-    text = np.searchsorted(words.bounds, at, "right") - 1
-    counts = words.counts
-    short = np.flatnonzero((counts > 0) & (counts < shingle))
-    whole = span_hashes(hashes, words.bounds[short], words.bounds[short + 1])
-    values = np.concatenate([values[at], whole]) >> np.uint64(16)
-    keys = np.unique((np.concatenate([text, short]).astype(np.uint64) << np.uint64(48)) | values)
-    bounds = np.searchsorted(keys, np.arange(len(piece) + 1, dtype=np.uint64) << np.uint64(48))
-    return keys & np.uint64((1 << 48) - 1), bounds
 
 
 def _minima(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -111,20 +82,15 @@ def _sign(batches: Iterable[pa.RecordBatch], shingle: int) -> Iterator[pa.Record
         full = np.flatnonzero(sizes)
         bits = np.zeros((len(piece), PERMUTATIONS * BITS // 64), np.int64)
         bands = np.zeros((len(full), BANDS), np.int64)
-        identity = np.zeros((2, len(piece)), np.uint64)
         if len(full):
-            starts = bounds[full]
-            minima = _minima(values, starts)
+            minima = _minima(values, bounds[full])
             bits[full], bands = _packed_low_bits(minima), _band_hashes(minima)
-            identity[0, full] = np.add.reduceat(mixed(values), starts)
-            identity[1, full] = np.add.reduceat(mixed(values + np.uint64(1 << 50)), starts)
         has_bands = np.concatenate([[0], np.cumsum((sizes > 0) * BANDS)])
         yield pa.RecordBatch.from_arrays(
             [
                 rows.column("doc_id"),
                 pa.array(sizes, pa.int64()),
-                pa.array(identity[0].view(np.int64)),
-                pa.array(identity[1].view(np.int64)),
+                *map(pa.array, set_identities(values, bounds)),
                 list_array(bits.ravel(), np.arange(len(piece) + 1) * bits.shape[1], pa.int64()),
                 list_array(bands.ravel(), has_bands, pa.int64()),
             ],
@@ -140,14 +106,6 @@ def signatures(docs: DataFrame, shingle: int) -> DataFrame:
     )
 
 
-def _collect_sets(batches: Iterable[pa.RecordBatch], shingle: int) -> Iterator[pa.RecordBatch]:
-    for rows, piece in batches_of(batches, "text"):
-        values, bounds = shingle_sets(piece, shingle)
-        yield pa.RecordBatch.from_arrays(
-            [rows.column("doc_id"), list_array(values.view(np.int64), bounds, pa.int64())], ["rep", "shingles"]
-        )
-
-
 def similarity_estimate(a: Column, b: Column) -> Column:
     """Similarity of two sets from their packed low bits, less the agreement expected by chance."""
     lanes = int("01" * 32, 2)
@@ -159,32 +117,11 @@ def similarity_estimate(a: Column, b: Column) -> Column:
     return (1 - differing / PERMUTATIONS - chance) / (1 - chance)
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) whose full sets reach the similarity, decided in whole numbers."""
-    left = sets.select(F.col("rep").alias("a"), F.col("shingles").alias("set_of_a"))
-    right = sets.select(F.col("rep").alias("b"), F.col("shingles").alias("set_of_b"))
-    shared = F.size(F.array_intersect("set_of_a", "set_of_b"))
-    return (
-        pairs.join(left, "a")
-        .join(right, "b")
-        .select("a", "b", shared.alias("shared"), (F.size("set_of_a") + F.size("set_of_b")).alias("total"))
-        .where(100 * F.col("shared") >= percent * (F.col("total") - F.col("shared")))
-        .select("a", "b")
-    )
-
-
-def pairs_across_groups(members: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) of one bucket but different components that may be similar, each once."""
-    x, y = members.alias("x"), members.alias("y")
-    return x.join(
-        y,
-        (F.col("x.bucket") == F.col("y.bucket"))
-        & (F.col("x.rep") < F.col("y.rep"))
-        & (F.col("x.component") != F.col("y.component"))
-        & (100 * F.least("x.n_shingles", "y.n_shingles") >= percent * F.greatest("x.n_shingles", "y.n_shingles"))
-        & (similarity_estimate(F.col("x.bits"), F.col("y.bits")) >= percent / 100 - MARGIN)
-        & (F.array_min(F.array_intersect("x.bands", "y.bands")) == F.col("x.bucket")),
-    ).select(F.col("x.rep").alias("a"), F.col("y.rep").alias("b"))
+def likely_pairs(pairs: DataFrame, signed: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose packed bits allow the similarity; signed is (rep, bits)."""
+    bits_a, bits_b = (signed.select(F.col("rep").alias(x), F.col("bits").alias(f"bits_{x}")) for x in "ab")
+    estimate = similarity_estimate(F.col("bits_a"), F.col("bits_b"))
+    return pairs.join(bits_a, "a").join(bits_b, "b").where(estimate >= percent / 100 - MARGIN).select("a", "b")
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
@@ -198,65 +135,18 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
     different texts joins the links of both, and one that repeats gives as many
     rows. Other columns are not read.
     """
-    wanted = percent / 100
     docs = docs.where("doc_id IS NOT NULL").select("doc_id", "text")
     signed = stored(signatures(docs, shingle), "signatures")
-    texts = ["n_shingles", "set_a", "set_b"]
     reps = stored(
         signed.where("n_shingles > 0")
-        .groupBy(*texts)
+        .groupBy(*IDENTITY)
         .agg(F.min_by(F.struct("doc_id", "bits", "bands"), "doc_id").alias("first"))
-        .select(*texts, F.col("first.doc_id").alias("rep"), "first.bits", "first.bands"),
+        .select(*IDENTITY, F.col("first.doc_id").alias("rep"), "first.bits", "first.bands"),
         "representatives",
     )
     members = reps.select("rep", F.explode("bands").alias("bucket"))
-    shared = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("in_bucket")).where("in_bucket > 1")
-    members = stored(members.join(shared, "bucket"), "buckets")
-    company = members.groupBy("rep").agg(F.sum("in_bucket").alias("company"))
-    sets = stored(
-        docs.join(company.select(F.col("rep").alias("doc_id")), "doc_id", "left_semi").mapInArrow(
-            partial(_collect_sets, shingle=shingle), "rep long, shingles array<long>"
-        ),
-        "sets",
-    )
-
-    hubs = members.join(company, "rep").groupBy("bucket").agg(F.max(F.struct("company", "rep")).alias("hub"))
-    pairs = (
-        members.join(hubs, "bucket")
-        .select(F.col("rep").alias("a"), F.col("hub.rep").alias("b"))
-        .where("a != b")
-        .distinct()
-    )
-    bits_a, bits_b = (reps.select(F.col("rep").alias(x), F.col("bits").alias(f"bits_{x}")) for x in "ab")
-    close = (
-        pairs.join(bits_a, "a")
-        .join(bits_b, "b")
-        .where(similarity_estimate(F.col("bits_a"), F.col("bits_b")) >= wanted - MARGIN)
-        .select("a", "b")
-    )
-    links = stored(_confirmed(close, sets, percent), "hub-links")
-
-    groups = connected_components(links).withColumnRenamed("node", "rep")
-    placed = members.join(groups, "rep", "left").select(
-        "bucket", "rep", F.coalesce("component", "rep").alias("component")
-    )
-    split = (
-        placed.groupBy("bucket")
-        .agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("n"))
-        .where("low < high AND n > 2")
-        .select("bucket")
-    )
-    open_members = stored(
-        placed.join(split, "bucket").join(reps.select("rep", "n_shingles", "bits", "bands"), "rep"), "open-buckets"
-    )
-    links = links.unionByName(_confirmed(pairs_across_groups(open_members, percent), sets, percent))
-
-    groups = connected_components(links).withColumnRenamed("node", "rep")
-    classes = reps.join(groups, "rep", "left").select(*texts, F.coalesce("component", "rep").alias("component"))
-    result = signed.select("doc_id", *texts).join(classes, texts, "left")
-    return result.select(
-        "doc_id",
-        "n_shingles",
-        F.coalesce("component", "doc_id").alias("component_id"),
-        (F.col("doc_id") == F.coalesce("component", "doc_id")).alias("kept"),
-    )
+    shared = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("bucket")
+    buckets = stored(members.join(shared, "bucket"), "buckets")
+    sets = stored(sets_in_buckets(docs, buckets, shingle), "sets")
+    links = links_in_buckets(buckets, sets, percent, partial(likely_pairs, signed=reps, percent=percent))
+    return with_components(signed, reps, links).withColumn("kept", F.col("doc_id") == F.col("component_id"))

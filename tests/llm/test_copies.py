@@ -2,10 +2,14 @@ import random
 import re
 from itertools import combinations
 
+import pytest
+
 from botica.llm.components import connected_components
 from botica.llm.contamination import contaminated, without_contaminated
-from botica.llm.near_duplicates import near_duplicates, pairs_across_groups
+from botica.llm.near_duplicates import likely_pairs, near_duplicates
 from botica.llm.repeated_passages import remove_repeated_passages
+from botica.llm.set_links import links_in_buckets
+from botica.llm.similarity_join import similar_documents
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, rep string, spans int"
@@ -21,41 +25,83 @@ def test_components_of_chains_stars_and_loops(spark):
     assert got == {**{i: 100 for i in range(100, 161)}, **{i: 7 for i in range(7, 40)}, 3: 3}
 
 
-def test_near_duplicates_match_brute_force(spark):
+def edited(rng, words, times):
+    words = list(words)
+    for _ in range(times):
+        at, kind = rng.randrange(len(words)), rng.random()
+        if kind < 0.6:
+            words[at] = f"x{rng.randrange(10**6)}"
+        elif kind < 0.8 and len(words) > 2:
+            del words[at]
+        else:
+            words.insert(at, f"x{rng.randrange(10**6)}")
+    return words
+
+
+def components(sets, similar):
+    group = {i: i for i in sets}
+    for a, b in combinations(sorted(sets), 2):
+        if sets[a] and sets[b] and similar(sets[a], sets[b]) and group[a] != group[b]:
+            low, high = sorted((group[a], group[b]))
+            group = {i: low if g == high else g for i, g in group.items()}
+    return group
+
+
+def similar(x, y):
+    return 100 * len(x & y) >= 80 * len(x | y)
+
+
+@pytest.mark.parametrize("find", [near_duplicates, similar_documents])
+def test_groups_of_similar_texts_match_brute_force(spark, find):
     rng = random.Random(4)
-    texts = {0: None, 1: "", 2: "one two", 3: "ONE two", 4: " \n"}
-    for family in range(12):
-        words = prose(rng, 120)
-        for copy in range(8):
-            changed = list(words)
-            for _ in range(rng.randrange(0, 7)):
-                changed[rng.randrange(120)] = "changed"
-            texts[10 + family * 8 + copy] = " ".join(changed)
-    rows = [(i, t, "x", 1) for i, t in texts.items()] + [(2, texts[2], "x", 1)]
+    texts = {0: None, 1: "", 2: "one two", 3: "ONE two", 4: " \n", 5: "w " * 9000}
+    licence = [f"c{k}" for k in range(30)]
+    # Many copies around one text, copies of copies, small texts, and unlike texts that share a passage.
+    for size, copies, edits in ((130, 40, 7), (60, 12, 3), (12, 25, 1), (7, 12, 1), (300, 6, 9)):
+        base = prose(rng, size)
+        for copy in range(copies):
+            words = edited(rng, base, rng.randrange(edits + 1))
+            texts[len(texts)] = " ".join(words)
+            base = words if copy % 10 == 9 else base
+    for _ in range(15):
+        texts[len(texts)] = " ".join(prose(rng, 40) + licence)
+    rows = [(i, t, "x", 1) for i, t in texts.items()] + [(2, texts[2], "x", 1), (None, texts[9], "x", 1)]
     sets = {}
     for i, text in texts.items():
         w = WORD.findall((text or "").lower())
         sets[i] = {tuple(w[k : k + 5]) for k in range(len(w) - 4)} or ({tuple(w)} if w else set())
-    group = {i: i for i in sets}
-    for a, b in combinations(sorted(sets), 2):
-        if sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
-            low, high = sorted((group[a], group[b]))
-            group = {i: low if g == high else g for i, g in group.items()}
-    got = near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()
-    assert len(got) == len(rows)
+    group = components(sets, similar)
+    got = find(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert len(got) == len(rows) - 1
     for r in got:
-        assert (r.n_shingles, r.component_id, r.kept) == (len(sets[r.doc_id]), group[r.doc_id], group[r.doc_id] == r.doc_id)
-    assert near_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
+        assert (r.n_shingles, r.component_id) == (len(sets[r.doc_id]), group[r.doc_id])
+    assert find(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_a_bucket_of_many_sets_is_linked_completely(spark):
+    rng = random.Random(11)
+    whole = set(range(1000, 1100))
+    sets = {i: whole - set(rng.sample(range(1000, 1100), rng.randrange(20))) for i in range(60)}
+    # Beginnings of one set, which reach each other only over those between them.
+    sets |= {100 + k: set(range(1000, 1040 + k)) for k in range(0, 60, 2)}
+    sets |= {200 + k: {*range(1000, 1080), *range(5000 + k // 12 * 50, 5030 + k // 12 * 50), 9000 + k} for k in range(48)}
+    buckets = spark.createDataFrame([(7, i) for i in sets], "bucket long, rep long")
+    stored_sets = spark.createDataFrame([(i, sorted(s)) for i, s in sets.items()], "rep long, shingles array<long>")
+    links = [(r.a, r.b) for r in links_in_buckets(buckets, stored_sets, 80).collect()]
+    assert all(similar(sets[a], sets[b]) for a, b in links)
+    linked = {frozenset(x) for x in links}
+    names = {frozenset(s): i for i, s in sets.items()}
+    given = {i: {names[frozenset(s)]} | {i} for i, s in sets.items()}
+    found = components(given, lambda x, y: any(frozenset((a, b)) in linked for a in x for b in y))
+    assert found == components(sets, similar)
 
 
 def test_a_low_estimate_does_not_drop_a_pair(spark):
     # 57 of 256 minima differ, an estimate of 0.70, as some pairs at 0.8 have.
     bits = [int("01" * 32, 2), int("01" * 25, 2), *[0] * 6]
-    rows = [(5, 1, 1, 100, [0] * 8, [5]), (5, 2, 2, 100, bits, [5]), (5, 3, 3, 70, [0] * 8, [5])]
-    members = spark.createDataFrame(
-        rows, "bucket long, rep long, component long, n_shingles long, bits array<long>, bands array<long>"
-    )
-    assert [tuple(r) for r in pairs_across_groups(members, 80).collect()] == [(1, 2)]
+    signed = spark.createDataFrame([(1, [0] * 8), (2, bits), (3, [-1] * 8)], "rep long, bits array<long>")
+    pairs = spark.createDataFrame([(1, 2), (1, 3)], "a long, b long")
+    assert [tuple(r) for r in likely_pairs(pairs, signed, 80).collect()] == [(1, 2)]
 
 
 def test_repeated_passages_match_brute_force(spark):
