@@ -28,9 +28,9 @@ from pyspark.sql import functions as F
 from botica.llm.buffers import batches_of, list_array, mixed
 from botica.llm.set_links import (
     IDENTITY,
+    collected_sets,
     links_in_buckets,
     set_identities,
-    sets_in_buckets,
     shingle_sets,
     with_components,
 )
@@ -147,6 +147,6 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
     members = reps.select("rep", F.explode("bands").alias("bucket"))
     shared = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("bucket")
     buckets = stored(members.join(shared, "bucket"), "buckets")
-    sets = stored(sets_in_buckets(docs, buckets, shingle), "sets")
+    sets = stored(collected_sets(docs, buckets, shingle), "sets")
     links = links_in_buckets(buckets, sets, percent, partial(likely_pairs, signed=reps, percent=percent))
     return with_components(signed, reps, links).withColumn("kept", F.col("doc_id") == F.col("component_id"))

@@ -88,9 +88,9 @@ def _collect_sets(batches: Iterable[pa.RecordBatch], shingle: int) -> Iterator[p
         )
 
 
-def sets_in_buckets(docs: DataFrame, buckets: DataFrame, shingle: int) -> DataFrame:
-    """(rep, shingles) for the documents that buckets (bucket, rep) name."""
-    named = buckets.select(F.col("rep").alias("doc_id")).distinct()
+def collected_sets(docs: DataFrame, named: DataFrame, shingle: int) -> DataFrame:
+    """(rep, shingles) for the documents that ``named`` (rep, ...) names."""
+    named = named.select(F.col("rep").alias("doc_id")).distinct()
     return docs.join(named, "doc_id", "left_semi").select("doc_id", "text").mapInArrow(
         partial(_collect_sets, shingle=shingle), "rep long, shingles array<long>"
     )
@@ -106,7 +106,7 @@ def _similar(shared: Column, total: Column, percent: int) -> Column:
     return 100 * shared >= percent * (total - shared)
 
 
-def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) that are similar, decided on the full sets in whole numbers."""
     shared = F.size(F.array_intersect("set_a", "set_b"))
     met = _with_sets(pairs, sets).select(
@@ -201,12 +201,12 @@ def links_in_buckets(
         pairs = (
             few.select("bucket", F.col("rep").alias("a")).join(few.select("bucket", F.col("rep").alias("b")), "bucket").where("a < b")
         )
-        links.append(stored(_links(likely(pairs.select("a", "b").distinct()), sets, percent), "links"))
+        links.append(stored(similar_pairs(likely(pairs.select("a", "b").distinct()), sets, percent), "links"))
         with_hubs = placed.where(F.col("in_bucket") > paired).select(F.col("rep").alias("a"), F.col("hub.rep").alias("b"))
         seen = stored(_seen_from_hubs(with_hubs.where("a != b").distinct(), sets, percent), "seen-from-hubs")
         links.append(seen.where("short <= 0").select("a", "b"))
         groups = stored(_open_groups(seen), "open-groups")
-        links.append(stored(_links(likely(_pairs_of_smaller(groups, percent)), sets, percent), "links"))
+        links.append(stored(similar_pairs(likely(_pairs_of_smaller(groups, percent)), sets, percent), "links"))
         members = stored(_buckets_of_added(groups, percent), "buckets")
         if members.isEmpty():
             return reduce(DataFrame.unionByName, links)

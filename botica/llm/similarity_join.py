@@ -23,14 +23,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from botica.llm.buffers import batches_of, mixed
+from botica.llm.buffers import batches_of, list_array, mixed
 from botica.llm.set_links import (
     IDENTITY,
     PAIRED,
+    collected_sets,
     links_in_buckets,
     set_identities,
-    sets_in_buckets,
     shingle_sets,
+    similar_pairs,
     with_components,
 )
 from botica.llm.tables import stored
@@ -43,20 +44,13 @@ PER_SEGMENT, PER_SMALL_SEGMENT = 3, 6
 _BAND_BITS = 6
 
 
-def _measure(batches: Iterable[pa.RecordBatch], shingle: int) -> Iterator[pa.RecordBatch]:
-    for rows, piece in batches_of(batches, "text"):
-        values, bounds = shingle_sets(piece, shingle)
-        columns = [rows.column("doc_id"), pa.array(np.diff(bounds)), *map(pa.array, set_identities(values, bounds))]
-        yield pa.RecordBatch.from_arrays(columns, ["doc_id", *IDENTITY])
-
-
 def segment_keys(
     values: np.ndarray, bounds: np.ndarray, band: np.ndarray, percent: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(set, key, spare) of every indexed segment when set i is cut as sets of band[i] are.
+    """(set, key) of every indexed segment when set i is cut as sets of band[i] are, and ``spare``.
 
-    A band b holds the sets of 2**b to 2**(b+1) - 1 elements. ``spare`` tells how many
-    differences more than needed the segments of the set can bear. Sets that are short
+    A band b holds the sets of 2**b to 2**(b+1) - 1 elements. ``spare`` tells for each set how
+    many differences more than needed its segments can bear. Sets that are short
     of segments, as chance may have it, have a negative one and are also indexed by the elements of
     which two similar sets must share one.
     """
@@ -70,7 +64,7 @@ def segment_keys(
     first[1:] = (segment[1:] != segment[:-1]) | (owner[1:] != owner[:-1])
     starts = np.flatnonzero(first)
     if not len(starts):
-        return starts, np.zeros(0, np.int64), starts
+        return starts, np.zeros(0, np.int64), np.zeros(len(sizes), np.int64)
     held = np.diff(np.append(starts, len(values)))
     of_set = owner[starts]
     terms = mixed(values)
@@ -95,41 +89,77 @@ def segment_keys(
         keys.append(~prefix)
     sets = np.concatenate(sets)
     keys = mixed(np.concatenate(keys)) >> np.uint64(_BAND_BITS) << np.uint64(_BAND_BITS)
-    return sets, (keys | band[sets].astype(np.uint64)).view(np.int64), spare[sets]
+    return sets, (keys | band[sets].astype(np.uint64)).view(np.int64), spare
 
 
-def _index(batches: Iterable[pa.RecordBatch], shingle: int, percent: int) -> Iterator[pa.RecordBatch]:
+def _cuts(values: np.ndarray, bounds: np.ndarray, percent: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """(chosen, set, key, spare) for the sets' own bands, then for the next lower band that similar sets may have."""
+    sizes = np.diff(bounds)
+    band = np.frexp(sizes)[1].astype(np.int64) - 1
+    chosen = np.flatnonzero(sizes)
+    while len(chosen):
+        picked = np.repeat(np.isin(np.arange(len(sizes)), chosen), sizes)
+        limits = np.concatenate([[0], np.cumsum(sizes[chosen])])
+        yield chosen, *segment_keys(values[picked], limits, band[chosen], percent)
+        band = band - 1
+        largest = (np.int64(2) << np.maximum(band[chosen], 0)) - 1
+        chosen = chosen[(band[chosen] >= 0) & (100 * largest >= percent * sizes[chosen])]
+
+
+def _measure(batches: Iterable[pa.RecordBatch], shingle: int, percent: int) -> Iterator[pa.RecordBatch]:
     for rows, piece in batches_of(batches, "text"):
         values, bounds = shingle_sets(piece, shingle)
-        sizes = np.diff(bounds)
-        band = np.frexp(sizes)[1].astype(np.int64) - 1
-        chosen = np.flatnonzero(sizes)
-        while len(chosen):
-            picked = np.repeat(np.isin(np.arange(len(sizes)), chosen), sizes)
-            limits = np.concatenate([[0], np.cumsum(sizes[chosen])])
-            sets, keys, spare = segment_keys(values[picked], limits, band[chosen], percent)
+        cuts = [(chosen, spare) for chosen, _, _, spare in _cuts(values, bounds, percent)]
+        owners = np.concatenate([chosen for chosen, _ in cuts] or [np.zeros(0, np.int64)])
+        order = np.argsort(owners, kind="stable")
+        spare = np.concatenate([x for _, x in cuts] or [owners])[order]
+        columns = [rows.column("doc_id"), pa.array(np.diff(bounds)), *map(pa.array, set_identities(values, bounds))]
+        columns.append(list_array(spare, np.searchsorted(owners[order], np.arange(len(piece) + 1)), pa.int32()))
+        yield pa.RecordBatch.from_arrays(columns, ["doc_id", *IDENTITY, "spare"])
+
+
+def _index(batches: Iterable[pa.RecordBatch], shingle: int, percent: int) -> Iterator[pa.RecordBatch]:
+    for rows, piece in batches_of(batches, "text"):
+        for chosen, sets, keys, _ in _cuts(*shingle_sets(piece, shingle), percent):
             ids = rows.column("doc_id").take(pa.array(chosen[sets]))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(keys), ids, pa.array(spare.astype(np.int32))], ["bucket", "rep", "spare"]
-            )
-            # Smaller sets of the band below may be similar too.
-            band = band - 1
-            chosen = chosen[(band[chosen] >= 0) & (100 * ((2 << np.maximum(band[chosen], 0)) - 1) >= percent * sizes[chosen])]
-
-
-def candidate_buckets(docs: DataFrame, shingle: int, percent: int) -> DataFrame:
-    """Buckets (bucket, rep) of documents that agree on a segment, so that every similar pair shares one."""
-    index = docs.select("doc_id", "text").mapInArrow(
-        partial(_index, shingle=shingle, percent=percent), "bucket long, rep long, spare int"
-    )
+            yield pa.RecordBatch.from_arrays([pa.array(keys), ids], ["bucket", "rep"])
+
+
+def candidates(docs: DataFrame, reps: DataFrame, shingle: int, percent: int) -> tuple[DataFrame, DataFrame]:
+    """Pairs (a, b) and buckets (bucket, rep) of documents that may be similar; every similar pair is in one of them.
+
+    reps has the size (n_shingles) and the spare differences of each document (rep).
+    """
+    index = docs.mapInArrow(partial(_index, shingle=shingle, percent=percent), "bucket long, rep long")
     together = F.count(F.lit(1)).over(Window.partitionBy("bucket"))
     met = stored(index.withColumn("n", together).where("n > 1"), "segments")
-    band = F.col("bucket").bitwiseAND(F.lit((1 << _BAND_BITS) - 1))
-    bears = F.when(band < SMALL.bit_length() - 1, 2).otherwise(1)
+
+    # A match in a segment that may differ by one can stand for two differences.
+    band = F.col("bucket").bitwiseAND(F.lit((1 << _BAND_BITS) - 1)).cast("int")
+    bears = F.when(F.col("band") < SMALL.bit_length() - 1, 2).otherwise(1)
     crowded = met.where(F.col("n") > PAIRED).withColumn("band", band)
-    free = crowded.groupBy("rep", "band").agg(F.sum(bears).alias("lost"), F.min("spare").alias("spare")).where("spare >= lost")
-    kept = crowded.join(free, ["rep", "band"], "left_anti")
-    return met.where(F.col("n") <= PAIRED).unionByName(kept.drop("band")).select("bucket", "rep")
+    lost = crowded.groupBy("rep", "band").agg(F.sum(bears).alias("lost"))
+    cut = reps.select("rep", "n_shingles", F.posexplode("spare").alias("below", "spare"))
+    cut = cut.withColumn("band", (F.floor(F.log2("n_shingles") + 1e-9) - F.col("below")).cast("int"))
+    left = F.col("spare") - F.coalesce("lost", F.lit(0))
+    budgets = stored(
+        cut.join(lost, ["rep", "band"], "left").select("rep", "band", left.alias("left"), F.ceil((left + 1) / bears).alias("least")),
+        "budgets",
+    )
+    buckets = crowded.join(budgets.where("left >= 0"), ["rep", "band"], "left_anti").select("bucket", "rep")
+
+    # Similar sets meet in all segments but those that their differences can spoil.
+    few = met.where(F.col("n") <= PAIRED)
+    pairs = (
+        few.select("bucket", F.col("rep").alias("a"))
+        .join(few.select("bucket", F.col("rep").alias("b")), "bucket")
+        .where("a < b")
+        .groupBy("a", "b", band.alias("band"))
+        .agg(F.count(F.lit(1)).alias("shared"))
+    )
+    for side in "ab":
+        pairs = pairs.join(budgets.select(F.col("rep").alias(side), "band", "least"), [side, "band"]).where("shared >= least").drop("least")
+    return pairs.select("a", "b").distinct(), buckets
 
 
 def similar_documents(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
@@ -144,11 +174,22 @@ def similar_documents(docs: DataFrame, shingle: int = 5, percent: int = 80) -> D
     """
     docs = docs.where("doc_id IS NOT NULL").select("doc_id", "text")
     measured = stored(
-        docs.mapInArrow(partial(_measure, shingle=shingle), "doc_id long, n_shingles long, set_a long, set_b long"), "measured"
+        docs.mapInArrow(
+            partial(_measure, shingle=shingle, percent=percent),
+            "doc_id long, n_shingles long, set_a long, set_b long, spare array<int>",
+        ),
+        "measured",
+    )
+    reps = stored(
+        measured.where("n_shingles > 0")
+        .groupBy(*IDENTITY)
+        .agg(F.min("doc_id").alias("rep"), F.first("spare").alias("spare")),
+        "representatives",
     )
-    reps = stored(measured.where("n_shingles > 0").groupBy(*IDENTITY).agg(F.min("doc_id").alias("rep")), "representatives")
     copies = measured.join(reps.select(F.col("rep").alias("doc_id")), "doc_id", "left_anti").select("doc_id")
-    first = docs.join(copies, "doc_id", "left_anti")
-    buckets = stored(candidate_buckets(first, shingle, percent), "buckets")
-    sets = stored(sets_in_buckets(first, buckets, shingle), "sets")
-    return with_components(measured, reps, links_in_buckets(buckets, sets, percent))
+    first = docs.join(copies, "doc_id", "left_anti").select("doc_id", "text")
+    pairs, buckets = (stored(x, "candidates") for x in candidates(first, reps, shingle, percent))
+    named = pairs.select(F.explode(F.array("a", "b")).alias("rep")).unionByName(buckets.select("rep"))
+    sets = stored(collected_sets(first, named, shingle), "sets")
+    links = similar_pairs(pairs, sets, percent).unionByName(links_in_buckets(buckets, sets, percent))
+    return with_components(measured, reps, links)
