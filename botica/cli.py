@@ -2,6 +2,7 @@
 
     python -m botica list
     python -m botica run order_totals --data /data/pharmacy --out /data/out/order_totals
+    python -m botica append order_headers --batch /data/new_orders --data /data/pharmacy --show 20
 
 The result is written as Parquet to ``--out`` (which must not exist yet), or
 shown when ``--show N`` is given instead.
@@ -40,6 +41,13 @@ def main(argv=None) -> None:
     run.add_argument("--out", help="where to write the result as Parquet")
     run.add_argument("--show", type=int, help="show this many rows instead of writing")
     run.add_argument("--master", default=None, help="Spark master when not set by spark-submit")
+    append = sub.add_parser("append", help="append a batch of new rows to a table")
+    append.add_argument("table")
+    append.add_argument("--batch", required=True, help="Parquet file or folder with the table's columns and seq")
+    append.add_argument("--data", required=True, help="folder holding <table>.parquet; rows are added to the table there")
+    append.add_argument("--out", help="where to write the outcome of every row as Parquet")
+    append.add_argument("--show", type=int, help="show the outcome of this many rows instead")
+    append.add_argument("--master", default=None, help="Spark master when not set by spark-submit")
     args = parser.parse_args(argv)
 
     registry = jobs()
@@ -48,6 +56,7 @@ def main(argv=None) -> None:
             doc = (inspect.getdoc(fn) or "").splitlines()
             print(f"{name:40s} {doc[0] if doc else ''}")
         return
+    args.job = "append_table_batches" if args.command == "append" else args.job
     if args.job not in registry:
         parser.error(f"unknown job {args.job}; see 'botica list'")
     if not args.out and not args.show:
@@ -64,7 +73,11 @@ def main(argv=None) -> None:
             builder = builder.config(key, value)
         spark = builder.getOrCreate()
         ensure_checkpoint_dir(spark)
-    result = registry[args.job](spark, args.data)
+    if args.command == "append":
+        batches = {args.table: spark.read.parquet(args.batch)}
+        result = upkeep.append_table_batches(spark, args.data, batches, into=args.data)
+    else:
+        result = registry[args.job](spark, args.data)
     if args.show:
         result.show(args.show, truncate=False)
     else:

@@ -87,3 +87,61 @@ def append_rows(
     accepted = listed.where(F.size("reasons") == 0).select(*cols)
     rejected = listed.where(F.size("reasons") > 0).select(*cols, "reasons")
     return accepted, rejected
+
+
+def batch_outcomes(accepted: DataFrame, rejected: DataFrame, table: str) -> DataFrame:
+    """``seq, table_name, row_id, outcome`` of a judged batch: ``loaded``, or the first rule that a row breaks."""
+    row_id = F.col(loading.PRIMARY_KEYS[table][0])
+    has = lambda kind: F.exists("reasons", lambda r: r.startswith(kind))
+    outcome = (
+        F.when(has("type"), "type")
+        .when(has("null_key") | has("stored_key") | has("duplicate_key"), "primary_key")
+        .when(has("length"), "length")
+        .when(has("domain"), "domain")
+        .when(has("unique"), "unique")
+        .otherwise("foreign_key")
+    )
+    named = [F.lit(table).alias("table_name"), row_id.alias("row_id")]
+    return accepted.select("seq", *named, F.lit(loading.LOADED).alias("outcome")).unionByName(
+        rejected.select("seq", *named, outcome.alias("outcome"))
+    )
+
+
+def inserted_batches(changes: DataFrame) -> dict[str, DataFrame]:
+    """The rows that a change feed inserts, with their ``seq``, as batches for the tables of orders and lines."""
+    inserts = changes.where("op = 'INSERT'")
+    rows = lambda table_name, after: inserts.where(F.col("table_name") == table_name).select("seq", f"{after}.*")
+    return {
+        "order_headers": rows(schemas.TABLE_ORDERS, "order_after"),
+        "order_lines": rows(schemas.TABLE_LINES, "line_after"),
+    }
+
+
+APPEND_TABLE_BATCHES_SQL = """
+WITH inserts AS (SELECT DISTINCT ON (seq) * FROM change_feed WHERE op = 'INSERT'),
+o AS (
+  SELECT seq, order_after.*, row_number() OVER (PARTITION BY order_after.order_id ORDER BY seq) AS nth
+  FROM inserts WHERE table_name = 'pedido'
+),
+judged_orders AS (
+  SELECT seq, order_id, CASE
+    WHEN order_id IS NULL OR nth > 1 OR order_id IN (SELECT order_id FROM order_headers) THEN 'primary_key'
+    WHEN length(rtrim(status, ' ')) > 50 THEN 'length'
+    WHEN status NOT IN ('DEBE', 'PAGADO') THEN 'domain'
+    WHEN customer_id NOT IN (SELECT customer_id FROM customers) THEN 'foreign_key' ELSE 'loaded' END AS outcome
+  FROM o
+),
+known AS (
+  SELECT order_id FROM order_headers UNION SELECT order_id FROM judged_orders WHERE outcome = 'loaded'
+),
+l AS (
+  SELECT seq, line_after.*, row_number() OVER (PARTITION BY line_after.line_id ORDER BY seq) AS nth
+  FROM inserts WHERE table_name = 'detalle_pedido'
+)
+SELECT seq, 'order_headers' AS table_name, order_id AS row_id, outcome FROM judged_orders
+UNION ALL
+SELECT seq, 'order_lines', line_id, CASE
+    WHEN line_id IS NULL OR nth > 1 OR line_id IN (SELECT line_id FROM order_lines) THEN 'primary_key'
+    WHEN product_id NOT IN (SELECT product_id FROM products) OR order_id NOT IN (SELECT order_id FROM known)
+      THEN 'foreign_key' ELSE 'loaded' END
+FROM l"""

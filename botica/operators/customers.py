@@ -142,16 +142,17 @@ def national_key(national_id: Column) -> Column:
 
 def duplicate_customers(customers: DataFrame) -> DataFrame:
     """Groups of customers whose national ids match once formatting is ignored."""
+    keyed = customers.select(
+        "customer_id", "national_id", national_key(F.col("national_id")).alias("national_key")
+    ).where(F.col("national_key").isNotNull())
+    repeated = keyed.groupBy("national_key").agg(F.count(F.lit(1)).alias("customer_count")).where("customer_count > 1")
     return (
-        customers.select("customer_id", "national_id", national_key(F.col("national_id")).alias("national_key"))
-        .where(F.col("national_key").isNotNull())
-        .groupBy("national_key")
+        keyed.join(repeated, "national_key")
+        .groupBy("national_key", "customer_count")
         .agg(
-            F.count(F.lit(1)).alias("customer_count"),
             F.array_sort(F.collect_list("customer_id")).alias("customer_ids"),
             F.array_sort(F.collect_set("national_id")).alias("variants"),
         )
-        .where(F.col("customer_count") >= 2)
     )
 
 

@@ -39,6 +39,29 @@ def order_payment_dates(changes: DataFrame) -> DataFrame:
     )
 
 
+def order_history(orders: DataFrame, changes: DataFrame) -> DataFrame:
+    """Every version of every order with the time span in which it was valid.
+
+    A version holds from its change (valid_from) until the earliest time stamped on any
+    later change of the order (valid_to, null while it still holds). A change that is stamped
+    earlier than one before it ends that version at once; versions that were never valid are left
+    out. Stored rows are versions without a beginning. So the versions valid at a
+    moment are the orders as of that moment.
+    """
+    own = table_changes(changes, schemas.TABLE_ORDERS).where(F.col("_key").isNotNull())
+    later = Window.partitionBy("_key").orderBy("seq").rowsBetween(1, Window.unboundedFollowing)
+    changed = (
+        own.withColumn("valid_to", F.min("changed_at").over(later))
+        .where(F.col("op").isin("INSERT", "UPDATE") & (F.col("valid_to").isNull() | (F.col("valid_to") > F.col("changed_at"))))
+        .select("after.*", "seq", F.col("changed_at").alias("valid_from"), "valid_to")
+    )
+    first = own.groupBy(F.col("_key").alias("order_id")).agg(F.min("changed_at").alias("valid_to"))
+    stored = orders.distinct().join(first, "order_id", "left").select(
+        *orders.columns, F.lit(None).cast("long").alias("seq"), F.lit(None).cast("timestamp").alias("valid_from"), "valid_to"
+    )
+    return stored.unionByName(changed)
+
+
 def chain_breaks(changes: DataFrame, stored: DataFrame, table_name: str) -> DataFrame:
     """Changes of one table whose old values fit neither the previous change nor the stored rows.
 
@@ -129,3 +152,14 @@ AUDIT_CHAIN_BREAKS_SQL = (
     + "\nUNION ALL"
     + _breaks_sql("line", schemas.TABLE_LINES, "order_lines")
 )
+
+ORDER_HISTORY_SQL = """
+WITH c AS (
+  SELECT DISTINCT ON (seq) seq, op, changed_at, order_after AS a, coalesce(order_after.order_id, order_before.order_id) AS id
+  FROM change_feed WHERE table_name = 'pedido'
+)
+SELECT a.*, seq, changed_at AS valid_from, valid_to FROM (
+  SELECT *, (SELECT min(n.changed_at) FROM c n WHERE n.id = c.id AND n.seq > c.seq) AS valid_to FROM c
+) WHERE op <> 'DELETE' AND id IS NOT NULL AND (valid_to IS NULL OR valid_to > changed_at)
+UNION ALL
+SELECT *, NULL, NULL, (SELECT min(changed_at) FROM c WHERE id = order_id) FROM (SELECT DISTINCT * FROM order_headers)"""

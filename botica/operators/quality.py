@@ -86,11 +86,12 @@ def check_primary_keys(tables: dict[str, DataFrame]) -> DataFrame:
 
 def check_unique_national_id(customers: DataFrame) -> DataFrame:
     """National ids, compared as exact text, held by more than one customer; nulls never clash."""
+    ids = customers.where(F.col("national_id").isNotNull()).select("national_id", "customer_id")
+    repeated = ids.groupBy("national_id").agg(F.count(F.lit(1)).alias("row_count")).where("row_count > 1")
     return (
-        customers.where(F.col("national_id").isNotNull())
-        .groupBy("national_id")
-        .agg(F.count(F.lit(1)).alias("row_count"), F.array_sort(F.collect_list("customer_id")).alias("customer_ids"))
-        .where(F.col("row_count") > 1)
+        ids.join(repeated, "national_id")
+        .groupBy("national_id", "row_count")
+        .agg(F.array_sort(F.collect_list("customer_id")).alias("customer_ids"))
     )
 
 

@@ -145,6 +145,14 @@ def order_payment_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.order_payment_dates(Tables(spark, data_dir).changes)
 
 
+def order_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every order with the time span in which it was valid; writes and returns the history table."""
+    t = Tables(spark, data_dir)
+    out = new_work_dir(spark, "order_history")
+    history.order_history(t.order_headers, t.changes).write.parquet(f"{out}/order_history")
+    return spark.read.parquet(f"{out}/order_history")
+
+
 def audit_chain_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Changes whose old values contradict the stored row or the change before."""
     t = Tables(spark, data_dir)

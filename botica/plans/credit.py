@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from botica.functions.rows import single_version_rows
 from botica.operators import credit as ops
-from botica.operators import pricing
+from botica.operators import history, pricing
 from botica.session import new_work_dir
 from botica.sources.tables import Tables
 
@@ -46,6 +48,17 @@ def installment_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out}/installments")
 
 
+def settle_installments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mark installments as paid once their order is, and as unpaid again if it is reopened; writes and returns them."""
+    t = Tables(spark, data_dir)
+    out = new_work_dir(spark, "settle_installments")
+    _grants(t).write.parquet(f"{out}/grants")
+    schedule = ops.installment_schedule(spark.read.parquet(f"{out}/grants"))
+    payments = history.order_payment_dates(t.changes)
+    ops.settled_installments(schedule, t.valid_orders, t.changes, payments).write.parquet(f"{out}/installments")
+    return spark.read.parquet(f"{out}/installments")
+
+
 def issue_credits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grant credits and schedule installments; write both tables and return one row per installment."""
     t = Tables(spark, data_dir)
@@ -60,7 +73,14 @@ def credit_orders_in_range(
     spark: SparkSession, data_dir: str, start: str = "2020-01-01", end: str = "2020-12-31"
 ) -> DataFrame:
     """Count and value of credit orders between two order dates."""
-    return ops.credit_orders_in_range(_grants(Tables(spark, data_dir)), start, end)
+    t = Tables(spark, data_dir)
+    orders = t.valid_orders.where(F.col("order_date").between(F.to_date(F.lit(start)), F.to_date(F.lit(end))))
+    # Only lines of these orders are resolved, priced and summed.
+    lines = t.order_lines.select("line_id", "order_id", "product_id", "unit_price", "tax_rate", "quantity", "total")
+    ids = lines.join(orders.select("order_id"), "order_id", "left_semi").select("line_id").distinct()
+    own = single_version_rows(lines.join(ids, "line_id", "left_semi"), "line_id")
+    totals = pricing.order_totals(orders, pricing.price_order_lines(own, t.rates))
+    return ops.credit_orders_in_range(ops.credit_grants(totals, t.customers), start, end)
 
 
 def credit_payment_details(spark: SparkSession, data_dir: str) -> DataFrame:

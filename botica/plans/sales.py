@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from botica.operators import pricing
+from botica.operators import pricing, refills
 from botica.operators import sales as ops
 from botica.session import new_work_dir
 from botica.sources.tables import Tables
@@ -74,3 +74,9 @@ def frequently_bought_together(spark: SparkSession, data_dir: str, min_orders: i
 def order_status_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders and value per month and payment status."""
     return ops.order_status_by_month(_order_totals(Tables(spark, data_dir)))
+
+
+def expected_refills(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each customer will probably need each medicine again, from the gaps between past purchases."""
+    t = Tables(spark, data_dir)
+    return refills.expected_refills(t.valid_orders, t.valid_lines)

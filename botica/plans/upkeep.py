@@ -9,9 +9,22 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from botica import schemas
-from botica.operators import appends, customer_changes, customers, deletes, loading, stock
+from botica.functions.rows import conflicting_rows, row_versions
+from botica.operators import (
+    appends,
+    audit,
+    changes,
+    credit,
+    customer_changes,
+    customers,
+    daily,
+    deletes,
+    loading,
+    pricing,
+    stock,
+)
 from botica.session import new_work_dir
-from botica.sources.tables import Tables
+from botica.sources.tables import Tables, table_path
 from botica.sources.uploads import parse_customer_uploads
 
 
@@ -38,20 +51,62 @@ def load_all_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, counts)
 
 
-def append_batch(spark: SparkSession, table: str, batch: DataFrame, data_dir: str) -> DataFrame:
-    """Append a batch (the table's columns plus ``seq``) to any table by name; returns the accepted rows.
+def append_table_batches(
+    spark: SparkSession, data_dir: str, batches: dict[str, DataFrame] | None = None, into: str | None = None
+) -> DataFrame:
+    """Append batches of new rows to tables chosen by name, parents first; returns one outcome per row.
 
-    Writes the accepted rows, the rejected ones with their reasons and the new table.
+    A batch has the table's columns and ``seq``; by default the change feed's inserted orders and
+    lines are appended. Rows that break a rule go to a quarantine with their reasons. Accepted rows are
+    added as new files to the tables in ``into``, a fresh folder unless it is given. No stored row is rewritten.
     """
     t = Tables(spark, data_dir)
-    parents = {parent: getattr(t, parent) for child, _, parent in loading.FOREIGN_KEYS if child == table}
-    accepted, rejected = appends.append_rows(table, getattr(t, table), batch, parents)
-    out = new_work_dir(spark, f"append_{table}")
-    accepted.write.parquet(f"{out}/accepted")
-    kept = spark.read.parquet(f"{out}/accepted")
-    rejected.write.parquet(f"{out}/quarantine")
-    getattr(t, table).unionByName(kept.drop("seq")).write.parquet(f"{out}/{table}")
-    return kept
+    batches = appends.inserted_batches(t.changes) if batches is None else batches
+    out = new_work_dir(spark, "append_table_batches")
+    loaded, outcomes = {}, []
+    for name in sorted(batches, key=loading.LOAD_ORDER.index):
+        parents = {p: getattr(t, p) for child, _, p in loading.FOREIGN_KEYS if child == name}
+        parents = {p: rows.unionByName(loaded[p]) if p in loaded else rows for p, rows in parents.items()}
+        accepted, rejected = appends.append_rows(name, getattr(t, name), batches[name], parents)
+        accepted.write.parquet(f"{out}/accepted/{name}")
+        rejected.write.parquet(f"{out}/quarantine/{name}")
+        accepted, rejected = (spark.read.schema(x.schema).parquet(f"{out}/{kind}/{name}") for kind, x in (("accepted", accepted), ("quarantine", rejected)))
+        loaded[name] = accepted.drop("seq")
+        outcomes.append(appends.batch_outcomes(accepted, rejected, name))
+    for name, rows in loaded.items():
+        rows.write.mode("append").parquet(table_path(into or f"{out}/tables", name))
+    return reduce(DataFrame.unionByName, outcomes)
+
+
+def process_order_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring orders up to date after a day's changes; returns them with their lines and installments counted.
+
+    Merges the change feed, substitutes new lines that are out of stock, prices all lines, totals the orders
+    and grants credit. Writes ``orders``, ``order_lines``, ``credits``, ``installments``, ``audit_log`` (all changes and
+    the totals this job alters) and, for ids whose rows disagree, ``quarantine``.
+    """
+    t = Tables(spark, data_dir)
+    out = new_work_dir(spark, "process_order_changes")
+    orders, _ = changes.apply_order_changes(t.order_headers, t.changes)
+    lines, applied = changes.apply_line_changes(t.order_lines, t.changes)
+    valid = {}
+    for name, key, merged in (("order_headers", "order_id", orders), ("order_lines", "line_id", lines)):
+        merged.where(F.col(key).isNotNull()).write.parquet(f"{out}/merged/{name}")
+        merged = spark.read.schema(merged.schema).parquet(f"{out}/merged/{name}")
+        versions = row_versions(merged, key)
+        conflicting_rows(merged, versions, key).write.parquet(f"{out}/quarantine/{name}")
+        valid[name] = versions.where("agrees").drop("agrees")
+    current = daily.substituted_new_lines(valid["order_lines"], applied, t.products, t.product_families)
+    pricing.price_order_lines(current, t.rates).write.parquet(f"{out}/order_lines")
+    priced = spark.read.parquet(f"{out}/order_lines")
+    daily.totalled_orders(valid["order_headers"], priced, t.customers).write.parquet(f"{out}/orders")
+    done = spark.read.parquet(f"{out}/orders")
+    grants = credit.credit_grants(done, t.customers)
+    grants.drop("order_date").write.parquet(f"{out}/credits")
+    credit.installment_schedule(grants).write.parquet(f"{out}/installments")
+    audit.build_audit_log(t.changes).write.parquet(f"{out}/audit_log")
+    audit.build_audit_log(daily.total_changes(done, "process_order_changes")).write.mode("append").parquet(f"{out}/audit_log")
+    return done.drop("given")
 
 
 def delete_parent_rows(spark: SparkSession, data_dir: str, requests: DataFrame | None = None) -> DataFrame:

@@ -10,7 +10,7 @@ the line is split on those.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 UPLOAD_FIELDS = ["national_id", "first_name", "last_name", "phone", "email", "standing"]
@@ -44,12 +44,24 @@ def upload_lines(files: DataFrame) -> DataFrame:
 def read_upload_files(spark, path: str) -> DataFrame:
     """Customer upload files in a folder, as numbered lines.
 
-    Each file is read whole, so line numbers follow the file; upload files are
-    small, and many files are read in parallel.
+    Spark reads a large file in several pieces. Within a piece lines keep their order, and the
+    line counts of the pieces before it tell where its numbers start, so a file is numbered
+    alike however it is cut.
     """
-    files = spark.read.format("text").option("wholetext", "true").load(path)
-    files = files.select("value", F.col("_metadata.file_path").alias("path"))
-    return upload_lines(files)
+    lines = spark.read.option("lineSep", "\n").text(path).select(
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias("piece"),
+        F.monotonically_increasing_id().alias("at"),
+        F.col("value").alias("line"),
+    )
+    pieces = lines.groupBy("path", "piece").agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("n"))
+    earlier = Window.partitionBy("path").orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)
+    starts = pieces.withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0))).drop("n")
+    return lines.join(starts, ["path", "piece"]).select(
+        F.regexp_extract("path", r"([^/]*)\z", 1).alias("file_name"),
+        (F.col("before") + F.col("at") - F.col("first") + 1).cast("int").alias("line_no"),
+        "line",
+    )
 
 
 def read_upload_files_stream(spark, path: str, max_files: int | None = None) -> DataFrame:

@@ -1,5 +1,7 @@
 from pyspark.sql import functions as F
 
+from pyspark.sql import functions as F
+
 from botica.operators import customers as cust
 from botica.operators import quality
 from botica.sources.uploads import parse_customer_uploads, split_fields
@@ -127,3 +129,23 @@ def test_upload_files_round_trip(spark, tmp_path):
     parsed = {(r.file_name, r.line_no): r for r in parse_customer_uploads(read_upload_files(spark, str(tmp_path))).collect()}
     assert parsed[("x1.csv", 2)].national_id == "007" and parsed[("x1.csv", 2)].standing == "NORMAL"
     assert parsed[("x1.csv", 4)].reject_reason == "blank"
+
+
+def test_files_are_numbered_alike_whole_and_in_pieces(spark, tmp_path):
+    from botica.sources.uploads import read_upload_files
+
+    texts = {"a.csv": "".join(f"line {i}\r\n" if i % 7 else "\n" for i in range(1, 400)), "b.csv": "head\nlast", "c.csv": ""}
+    for name, text in texts.items():
+        (tmp_path / name).write_bytes(text.encode())
+    wanted = [(n, i, x) for n, t in texts.items() for i, x in enumerate(t.removesuffix("\n").split("\n"), 1) if t]
+    found = {}
+    for size in ("128m", "100b"):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+        spark.conf.set("spark.sql.files.openCostInBytes", "1b")
+        try:
+            lines = read_upload_files(spark, str(tmp_path))
+            found[size] = lines.select(F.spark_partition_id()).distinct().count()
+            assert sorted(tuple(r) for r in lines.collect()) == sorted(wanted)
+        finally:
+            spark.conf.unset("spark.sql.files.maxPartitionBytes")
+            spark.conf.unset("spark.sql.files.openCostInBytes")
