@@ -165,7 +165,7 @@ def _pairs_of_smaller(groups: DataFrame, percent: int) -> DataFrame:
 
 
 def _buckets_of_added(groups: DataFrame, percent: int) -> DataFrame:
-    """Buckets (bucket, rep) of sets that share an element which their hub lacks, one of them being open."""
+    """Buckets (bucket, rep, opened) of sets that share an element which their hub lacks, one of them being open."""
     one = 100 + percent
     opened = F.col("short") > 0
     must_share = F.ceil(F.when(opened, F.col("short") - F.col("smallest")).otherwise(F.col("nearest") - F.col("smaller")) / one)
@@ -173,7 +173,7 @@ def _buckets_of_added(groups: DataFrame, percent: int) -> DataFrame:
     added = groups.select("a", "b", opened.alias("opened"), F.explode(F.slice("added", 1, first)).alias("edit"))
     added = added.select(F.xxhash64("b", "edit").alias("bucket"), F.col("a").alias("rep"), "opened")
     worth = added.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.bool_or("opened").alias("opened"))
-    return added.join(worth.where("n > 1 AND opened").select("bucket"), "bucket", "left_semi").select("bucket", "rep")
+    return added.join(worth.where("n > 1 AND opened").select("bucket"), "bucket", "left_semi")
 
 
 def links_in_buckets(
@@ -186,23 +186,33 @@ def links_in_buckets(
     similar pair is returned, but the components are those of all such pairs.
     ``likely`` may drop pairs (a, b) before they are compared.
     """
-    company = buckets.groupBy("rep").agg(F.count(F.lit(1)).alias("company"))
+    crowds = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"))
+    company = buckets.join(crowds, "bucket").groupBy("rep").agg(F.sum("n").alias("company"))
     sizes = sets.groupBy("rep").agg(F.max(F.size("shingles")).alias("n_shingles"))
     known = stored(company.join(sizes, "rep"), "company")
     likely = likely or (lambda pairs: pairs)
-    members, links, paired = buckets, [], PAIRED
+    members, links, paired = buckets.select("bucket", "rep", F.lit(True).alias("opened")), [], PAIRED
     while True:
         ranked = _by_size(members.join(known, "rep"), percent)
         hubs = ranked.groupBy("bucket").agg(
             F.count(F.lit(1)).alias("in_bucket"), F.max(F.struct("company", "rep")).alias("hub")
         )
-        placed = stored(ranked.select("bucket", "rep").join(hubs.where("in_bucket > 1"), "bucket"), "placed")
-        few = placed.where(F.col("in_bucket") <= paired)
-        pairs = (
-            few.select("bucket", F.col("rep").alias("a")).join(few.select("bucket", F.col("rep").alias("b")), "bucket").where("a < b")
+        placed = stored(
+            ranked.select("bucket", "rep", "opened").join(hubs.where("in_bucket > 1"), "bucket"), "placed"
         )
+        few = placed.where(F.col("in_bucket") <= paired)
+        others = few.select("bucket", F.col("rep").alias("b"), F.col("opened").alias("opened_b"))
+        pairs = few.withColumnRenamed("rep", "a").join(others, "bucket").where("a < b AND (opened OR opened_b)")
         links.append(stored(similar_pairs(likely(pairs.select("a", "b").distinct()), sets, percent), "links"))
-        with_hubs = placed.where(F.col("in_bucket") > paired).select(F.col("rep").alias("a"), F.col("hub.rep").alias("b"))
+        # A hub that has a hub of its own in another bucket passes its members on, so that a
+        # group of copies gathers around few hubs.
+        many = placed.where(F.col("in_bucket") > paired)
+        leaders = many.groupBy(F.col("rep").alias("first")).agg(F.max("hub").alias("leader"))
+        with_hubs = (
+            many.select(F.col("rep").alias("a"), F.col("hub.rep").alias("first"))
+            .join(leaders, "first")
+            .select("a", F.col("leader.rep").alias("b"))
+        )
         seen = stored(_seen_from_hubs(with_hubs.where("a != b").distinct(), sets, percent), "seen-from-hubs")
         links.append(seen.where("short <= 0").select("a", "b"))
         groups = stored(_open_groups(seen), "open-groups")
@@ -210,7 +220,7 @@ def links_in_buckets(
         members = stored(_buckets_of_added(groups, percent), "buckets")
         if members.isEmpty():
             return reduce(DataFrame.unionByName, links)
-        paired *= PAIRED
+        paired *= 2
 
 
 def with_components(measured: DataFrame, reps: DataFrame, links: DataFrame) -> DataFrame:
