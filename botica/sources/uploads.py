@@ -46,7 +46,7 @@ def read_upload_files(spark, path: str) -> DataFrame:
 
     Spark reads a large file in several pieces. Within a piece lines keep their order, and the
     line counts of the pieces before it tell where its numbers start, so a file is numbered
-    alike however it is cut.
+    alike however it is cut. A byte-order mark at its start is dropped.
     """
     lines = spark.read.option("lineSep", "\n").text(path).select(
         F.col("_metadata.file_path").alias("path"),

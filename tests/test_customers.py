@@ -123,7 +123,7 @@ def test_upload_files_round_trip(spark, tmp_path):
         (tmp_path / name).write_bytes(("\r\n".join(lines) + "\r\n").encode("utf-8"))
     got = sorted(tuple(r) for r in read_upload_files(spark, str(tmp_path)).collect())
     want = sorted(
-        (name, i + 1, line + "\r") for name, lines in files.items() for i, line in enumerate(lines)
+        (name, i + 1, line.removeprefix("\ufeff") + "\r") for name, lines in files.items() for i, line in enumerate(lines)
     )
     assert got == want
     parsed = {(r.file_name, r.line_no): r for r in parse_customer_uploads(read_upload_files(spark, str(tmp_path))).collect()}
