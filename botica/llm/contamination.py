@@ -151,10 +151,11 @@ def contaminated(
 
     Also returns matched_words, item_words and coverage. Documents without
     text, items without text and items of fewer than SEED words are never found.
-    Repeated documents or items give repeated rows; a null id stays null. Other
+    Repeated documents or items give repeated rows. Items without an id can't be named
+    and are left out; a null doc_id stays null. Other
     columns of either table are not read.
     """
-    items = benchmark.where("text IS NOT NULL").select(F.col("item_id").cast("long"), "text")
+    items = benchmark.where("text IS NOT NULL AND item_id IS NOT NULL").select(F.col("item_id").cast("long"), "text")
     words = items.agg(F.sum(F.length("text") - F.length(F.replace("text", F.lit(" "))) + 1)).first()[0] or 0
     blocks = int(words // block_words) + 1
     found = []

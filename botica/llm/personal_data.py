@@ -27,7 +27,7 @@ KINDS = ("email", "ip", "card", "phone")
 
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
-_IP = re.compile(r"[0-9]+(?:\.[0-9]+){3}")
+_IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 
@@ -44,7 +44,7 @@ _DIGIT_WORDS = {
 }
 _SPELLINGS = "|".join(form for word in _DIGIT_WORDS for form in (word, word.capitalize(), word.upper()))
 _SPELLED = rf"\b(?:[Pp]lus[ -]+)?(?:{_SPELLINGS})(?:[ ,-]+(?:{_SPELLINGS}))*\b|\b[Pp]lus[ -]+(?=[0-9])"
-_BRACKETED = r"\s*[\[({<]\s*(?:at|AT|At|@|dot|DOT|Dot|\.)\s*[\])}>]\s*"
+_BRACKETED = r"(?<!\s)\s*[\[({<]\s*(?:at|AT|At|@|dot|DOT|Dot|\.)\s*[\])}>]\s*"
 _SPACED = r"(?<=[A-Za-z0-9]) (?:at|AT) (?=[A-Za-z0-9-]+(?: (?:dot|DOT) [A-Za-z0-9-]+)+)|(?<=[A-Za-z0-9]) (?:dot|DOT) (?=[A-Za-z0-9])"
 
 _SWAPPED = "".join(map(chr, _LOOK_ALIKES)) + "！-～"

@@ -141,7 +141,7 @@ def test_benchmark_items_are_found_also_when_reordered(spark):
         (6, " ".join(prose(rng, 500)), "x", 1),
     ]
     docs = spark.createDataFrame(docs, SCHEMA)
-    items = [(1, " ".join(item)), (2, " ".join(other)), (3, None), (4, "too short"), (5, "")]
+    items = [(None, " ".join(item)), (1, " ".join(item)), (2, " ".join(other)), (3, None), (4, "too short"), (5, "")]
     items = spark.createDataFrame(items, "item_id long, text string")
     for block_words in (10, 1_000_000):
         got = {(r.doc_id, r.item_id): r.matched_words for r in contaminated(docs, items, block_words=block_words).collect()}

@@ -1,4 +1,5 @@
 import random
+import time
 import tracemalloc
 
 import numpy as np
@@ -193,3 +194,10 @@ def test_numbers_partly_or_briefly_spelled_are_found():
     for text, wanted in cases.items():
         found = [(s.kind, text[s.start : s.end]) for s in disguised_spans(text, plain_spans(text))]
         assert found == ([wanted] if wanted else [])
+
+
+def test_long_runs_of_spaces_or_digits_do_not_stall():
+    started = time.perf_counter()
+    for text in (" " * 1_000_000 + "[at]", "7" * 1_000_000 + ".1", "1 " * 300_000):
+        disguised_spans(text, plain_spans(text))
+    assert time.perf_counter() - started < 20
