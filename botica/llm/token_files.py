@@ -33,47 +33,59 @@ BLOCK_IDS = 256
 COUNTS = np.array([240, 120, 60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1])
 WIDTHS = np.array([0, 0, 1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 15, 20, 30, 64])
 
+#: The smallest ids that need a wider word, and the first selector for ids from each on.
+_LIMITS = np.array([1 << int(w) for w in WIDTHS[1:15]], np.uint64)
+_NARROWEST = np.array([0, *range(2, 16)], np.int8)
+
 _SCHEMA = (
     "part int, row int, first_id long, doc_ids array<long>, lengths array<int>, block_starts array<int>, words binary"
 )
 
 
+def _selectors(ids: np.ndarray) -> np.ndarray:
+    """For each place, the selector that packs the most ids of its block from there on."""
+    blocks = -(-len(ids) // BLOCK_IDS)
+    # The first selector wide enough for each id. No word reaches beyond its block.
+    widest = np.full(blocks * BLOCK_IDS, 15, np.int8)
+    widest[: len(ids)] = _NARROWEST[np.searchsorted(_LIMITS, ids, "right")]
+    widest = widest.reshape(blocks, BLOCK_IDS)
+    found, reach = np.full_like(widest, 15), 1
+    for s in range(14, -1, -1):
+        # Two shorter reaches, one after the other, make the longer one.
+        step = COUNTS[s] - reach
+        np.maximum(widest[:, :-step], widest[:, step:], out=widest[:, :-step])
+        widest[:, -step:] = 15
+        np.copyto(found, np.int8(s), where=widest <= s)
+        reach = COUNTS[s]
+    return found.ravel()[: len(ids)]
+
+
 def pack(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """(words, block_starts): ids packed in blocks, and the word each block starts at."""
     ids = ids.astype(np.uint64)
     n = len(ids)
-    # For each place, the selector that packs the most ids from there on.
-    block_end = np.minimum((np.arange(n) // BLOCK_IDS + 1) * BLOCK_IDS, n)
-    selector = np.full(n, 15)
-    for s in range(14, -1, -1):
-        too_wide = np.where(ids >> np.uint64(WIDTHS[s]) != 0, np.arange(n), n)
-        reach = np.minimum(np.minimum.accumulate(too_wide[::-1])[::-1], block_end) - np.arange(n)
-        selector[reach >= COUNTS[s]] = s
+    selector = _selectors(ids)
     firsts = np.arange(0, n, BLOCK_IDS)
-    at, ends, blocks = firsts.copy(), np.minimum(firsts + BLOCK_IDS, n), np.arange(len(firsts))
-    steps = []
-    while len(blocks):
-        steps.append((blocks, at))
+    at, ends = firsts, np.minimum(firsts + BLOCK_IDS, n)
+    begins = np.zeros(n, bool)
+    while len(at):
+        begins[at] = True
         at = at + COUNTS[selector[at]]
-        blocks, at, ends = blocks[at < ends], at[at < ends], ends[at < ends]
-    if not steps:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    block, start = (np.concatenate(x) for x in zip(*steps, strict=True))
-    order = np.lexsort((start, block))
-    block, start = block[order], start[order]
+        at, ends = at[at < ends], ends[at < ends]
+    start = np.flatnonzero(begins)
     chosen = selector[start]
-    place = np.arange(len(start)) + np.cumsum(chosen == 15) - (chosen == 15)
-    words = np.zeros(len(start) + int((chosen == 15).sum()), np.uint64)
+    escaped = chosen == 15
+    place = np.arange(len(start)) + np.cumsum(escaped) - escaped
+    words = np.zeros(len(start) + int(escaped.sum()), np.uint64)
     for s in range(15):
         rows = np.flatnonzero(chosen == s)
         word = np.full(len(rows), s << 60, np.uint64)
         for k in range(COUNTS[s] if WIDTHS[s] else 0):
             word |= ids[start[rows] + k] << np.uint64(k * WIDTHS[s])
         words[place[rows]] = word
-    rows = np.flatnonzero(chosen == 15)
-    words[place[rows]] = np.uint64(15 << 60)
-    words[place[rows] + 1] = ids[start[rows]]
-    return words, place[np.searchsorted(block, np.arange(len(firsts)))]
+    words[place[escaped]] = np.uint64(15 << 60)
+    words[place[escaped] + 1] = ids[start[escaped]]
+    return words, place[np.searchsorted(start, firsts)]
 
 
 def unpack(words: np.ndarray, block_starts: np.ndarray) -> np.ndarray:
