@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from botica.llm.buffers import batches_of, list_array
 from botica.llm.lexicon import compile_lexicon, shared_lexicon
 from botica.llm.shared_arrays import share_array
+from botica.llm.tables import most_frequent, stored
 from botica.llm.vocabulary import PieceMemory, vocabulary
 
 LEXICON_PIECES = 50_000
@@ -50,8 +51,8 @@ def build_lexicon(docs: DataFrame, content: str, pieces: int = LEXICON_PIECES) -
     counted = docs.select("text").mapInArrow(
         partial(_count_pieces, content=content, keep=pieces), "piece string, n long"
     )
-    frequent = counted.groupBy("piece").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "piece").limit(pieces)
-    words = [r.piece for r in frequent.collect()]
+    totals = stored(counted.groupBy("piece").agg(F.sum("n").alias("n")), "pieces")
+    words = [r.piece for r in most_frequent(totals, "n", pieces).select("piece").collect()]
     vocab = vocabulary(content)
     return share_array(docs.sparkSession, compile_lexicon({w.encode(): vocab.merge(w) for w in words}))
 

@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 
 from botica.llm.buffers import TextSlice, batches_of, find_words, list_array, lower_ascii, span_hashes
 from botica.llm.shared_arrays import share_array, shared_array
-from botica.llm.tables import stored
+from botica.llm.tables import most_frequent, stored
 
 ORDERS = (1, 2, 3, 4, 5)
 GROUPED = 3
@@ -322,14 +322,7 @@ def predicted_runs(marked: DataFrame) -> DataFrame:
 
 def _most_used(predictions: DataFrame) -> np.ndarray:
     """Lookup table of the runs used most, FREQUENT_RUNS at most."""
-    size = F.floor(8 * F.log2("uses"))
-    least, total = None, 0
-    for row in sorted(predictions.groupBy(size.alias("size")).count().collect(), reverse=True):
-        total += row["count"]
-        if total > FREQUENT_RUNS:
-            break
-        least = row["size"]
-    top = predictions.where(F.lit(False) if least is None else size >= least).toArrow().sort_by([("uses", "descending")])
+    top = most_frequent(predictions, "uses", FREQUENT_RUNS).toArrow().sort_by([("uses", "descending")])
     return lookup_table(top.column("key").to_numpy().view(np.uint64), top.column("log").to_numpy())
 
 
@@ -353,7 +346,7 @@ def score_documents(docs: DataFrame, training: Column) -> DataFrame:
         "words",
     )
     totals = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n")).first()
-    top = sorted((r.key % (1 << 64), r.n) for r in words.orderBy(F.desc("n"), "key").limit(FREQUENT_WORDS).collect())
+    top = sorted((r.key % (1 << 64), r.n) for r in most_frequent(words, "n", FREQUENT_WORDS).collect())
     frequent = np.array([[k for k, _ in top], [n for _, n in top]], np.uint64).view(np.int64).reshape(2, -1)
     shared = share_array(docs.sparkSession, frequent)
     scored = stored(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from botica.session import new_work_dir
 
@@ -20,3 +21,19 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = f"{new_work_dir(df.sparkSession, 'llm')}/{name}"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def most_frequent(counted: DataFrame, column: str, rows: int) -> DataFrame:
+    """The rows with the highest counts, ``rows`` at most, in no order.
+
+    Counts are taken in steps of a twelfth, and a step that no longer fits is left out
+    whole. So no more than the result ever has to leave the executors.
+    """
+    step = F.floor(8 * F.log2(column))
+    least, total = None, 0
+    for found in sorted(counted.groupBy(step.alias("step")).count().collect(), reverse=True):
+        total += found["count"]
+        if total > rows:
+            break
+        least = found["step"]
+    return counted.where(F.lit(False) if least is None else step >= least)

@@ -17,8 +17,7 @@ from functools import cached_property, lru_cache
 
 import numpy as np
 import pandas as pd
-import tiktoken
-from tokenizers import Regex
+from tokenizers import Regex, Tokenizer
 from tokenizers.pre_tokenizers import Split
 
 from botica.llm.buffers import TextSlice, span_hashes
@@ -51,6 +50,15 @@ def byte_letters() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
+@lru_cache
+def newer_characters() -> re.Pattern:
+    """Characters that Python's Unicode tables lack; the library may know a lower case for them."""
+    unknown = [i for i in range(0x110000) if unicodedata.category(chr(i)) == "Cn"]
+    firsts = [i for i, before in zip(unknown, [-1, *unknown], strict=False) if i != before + 1]
+    lasts = [i for i, after in zip(unknown, [*unknown[1:], -1], strict=True) if i != after - 1]
+    return re.compile("[" + "".join(f"{chr(a)}-{chr(b)}" for a, b in zip(firsts, lasts, strict=True)) + "]")
+
+
 def _is_at(points: np.ndarray, at: np.ndarray, text: str, borders: np.ndarray) -> np.ndarray:
     """Whether ``text`` stands at each place without crossing a border."""
     fits = at + len(text) <= len(points)
@@ -70,7 +78,9 @@ class Vocabulary:
         self.word_end = _WORD_END if self.word_ends else b""
         suffix = model["end_of_word_suffix"] or ""
         self.specials = {t["content"]: t["id"] for t in spec["added_tokens"]}
+        self._library = Tokenizer.from_str(content)
         letters = byte_letters()
+        self._letters = {byte: letter for letter, byte in letters.items()}
         self.strings: dict[bytes, int] = {}
         for token, number in model["vocab"].items():
             if token in self.specials:
@@ -81,11 +91,6 @@ class Vocabulary:
         self.size = 1 + max([*self.strings.values(), *self.specials.values()])
         self._special = re.compile("|".join(map(re.escape, sorted(self.specials, key=len, reverse=True))).encode())
 
-    @cached_property
-    def _merger(self) -> tiktoken.Encoding:
-        # Ids follow the order of the merges, so they serve as ranks.
-        return tiktoken.Encoding("pieces", pat_str=r"\S+", mergeable_ranks=self.strings, special_tokens={})
-
     @cached_property
     def token_bytes(self) -> list[bytes]:
         """The bytes of every id; ids without a token have none."""
@@ -95,12 +100,17 @@ class Vocabulary:
         return table
 
     def merge(self, piece: str) -> list[int]:
-        """The ids of one piece."""
+        """The ids of one piece, by the merges of the file."""
         if piece in self.specials:
             return [self.specials[piece]]
-        body = piece.encode() + self.word_end
-        whole = self.strings.get(body)
-        return [whole] if whole is not None and not self.word_ends else self._merger._core_bpe.encode_single_piece(body)
+        letters = piece.encode().decode("latin-1").translate(self._letters)
+        return [token.id for token in self._library.model.tokenize(letters)] if letters else []
+
+    def _normalised_text(self, text: str) -> str:
+        if newer_characters().search(text):
+            return self._library.normalizer.normalize_str(text)
+        # Lower-casing goes character by character: no final form of sigma.
+        return unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
 
     def _normalised(self, piece: TextSlice) -> TextSlice:
         """Composed, lower-cased characters, with special strings left as they are."""
@@ -112,8 +122,7 @@ class Vocabulary:
             text, done, parts = whole[a:b], 0, []
             for m in [*self._special.finditer(text), None]:
                 plain = text[done : m.start() if m else len(text)].decode()
-                # Lower-casing goes character by character: no final form of sigma.
-                parts.append(unicodedata.normalize("NFC", plain).replace("Σ", "σ").lower().encode())
+                parts.append(self._normalised_text(plain).encode())
                 if m:
                     parts.append(m[0])
                     done = m.end()

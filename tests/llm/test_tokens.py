@@ -1,3 +1,4 @@
+import json
 import os
 
 import numpy as np
@@ -7,10 +8,11 @@ from tokenizers import Tokenizer
 from botica.llm import bpe, token_counts, token_files
 from botica.llm.jobs import BYTE_TOKENIZER, WORD_TOKENIZER, tokenizer
 from botica.llm.lexicon import Lexicon, compile_lexicon
+from botica.llm.vocabulary import Vocabulary
 
 TEXTS = [
     None, "", " ", "  two  spaces\n\n end ", "it's they'll 'street' we'RE", "Σίσυφος İstanbul é ½ 12345",
-    "a <|endoftext|> b<|endoftext|>", "漢字 😀\u0085x y", "the the the " * 3000, "x" * 5000,
+    "a <|endoftext|> b<|endoftext|>", "\ua7cb and \ua7dc", "漢字 😀\u0085x y", "the the the " * 3000, "x" * 5000,
 ]
 
 
@@ -44,6 +46,18 @@ def test_token_counts_equal_the_library(docs):
         assert row.n_bytes == len((TEXTS[row.doc_id] or "").encode())
 
 
+def test_strings_that_no_merge_reaches_are_not_one_token():
+    with open(tokenizer(WORD_TOKENIZER), encoding="utf-8") as file:
+        changed = json.load(file)
+    changed["model"]["vocab"]["qzqz</w>"] = len(changed["model"]["vocab"])
+    content = json.dumps(changed)
+    ids = Tokenizer.from_str(content).encode("qzqz", add_special_tokens=False).ids
+    vocab = Vocabulary(content)
+    assert len(ids) > 1 and vocab.merge("qzqz") == ids
+    whole = token_counts.whole_tokens(vocab)
+    assert "qzqz" not in whole and "the" in whole
+
+
 def test_token_files_round_trip(spark, docs, tmp_path):
     _, ids = expected(BYTE_TOKENIZER)
     path = os.path.join(tmp_path, "tokens")
