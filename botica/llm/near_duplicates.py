@@ -34,7 +34,7 @@ from botica.llm.set_links import (
     shingle_sets,
     with_components,
 )
-from botica.llm.tables import stored
+from botica.llm.tables import stored, stored_alone
 
 PERMUTATIONS = 256
 BITS = 2
@@ -150,3 +150,25 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
     sets = stored(collected_sets(docs, buckets, shingle), "sets")
     links = links_in_buckets(buckets, sets, percent, partial(likely_pairs, signed=reps, percent=percent))
     return with_components(signed, reps, links).withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def without_copies(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
+    """docs with one document of each group of near-duplicates, the one with the smallest doc_id.
+
+    Rows that repeat both doc_id and text are one row in the result. Rows
+    without a doc_id are kept, as groups can't name them. No column is added or changed.
+    """
+    spark = docs.sparkSession
+
+    def found() -> DataFrame:
+        ids = near_duplicates(docs, shingle, percent).groupBy("doc_id")
+        flags = ids.agg(F.bool_or(~F.col("kept")).alias("copy"), F.count(F.lit(1)).alias("n"))
+        return flags.where("copy OR n > 1").select("doc_id", "copy")
+
+    # Stored, so that Spark knows how many ids there are before it decides whether to move the texts.
+    found = stored_alone(spark, "copies", found)
+    repeated = stored(found.where("NOT copy").select("doc_id"), "repeated")
+    once = docs.join(found, "doc_id", "left_anti").select(docs.columns)
+    return once.unionByName(
+        docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]).select(docs.columns)
+    )

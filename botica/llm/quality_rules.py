@@ -58,36 +58,41 @@ def _repeated_words(words: Column) -> Column:
     return F.when(F.size(words) < 3, 0).otherwise(covered)
 
 
-def text_statistics(docs: DataFrame) -> DataFrame:
-    """docs with its statistics of ``text`` in one struct column, ``statistics``.
+def statistics_of(text: Column) -> Column:
+    """A struct of counts, all longs; a null text counts as empty.
 
-    Counts are longs: n_words, word_chars, n_symbols, n_dup_lines (lines with
-    a word that equal an earlier one), n_repeat_words, n_capitals. A null text counts
-    as empty.
+    n_words, word_chars, n_symbols, n_dup_lines (lines with a word that equal an
+    earlier one), n_repeat_words, n_capitals.
     """
-    text = F.coalesce("text", F.lit(""))
+    text = F.coalesce(text, F.lit(""))
+    words = F.array_remove(F.split(text, SPACES), "")
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
     left = lambda pattern: F.length(F.regexp_replace(text, pattern, ""))
-    read = docs.withColumns({"_words": F.array_remove(F.split(text, SPACES), ""), "_lines": lines})
-    counts = {
-        "n_words": F.size("_words"),
-        "word_chars": left(SPACES),
-        "n_symbols": left(r"[^#*$%&|<>]+"),
-        "n_dup_lines": F.size("_lines") - F.size(F.array_distinct("_lines")),
-        "n_repeat_words": _repeated_words(F.col("_words")),
-        "n_capitals": left(r"[^A-Z!]+"),
-    }
-    return read.withColumn(
-        "statistics", F.struct(*(c.cast("long").alias(name) for name, c in counts.items()))
-    ).drop("_words", "_lines")
+
+    def counted(read: Column) -> Column:
+        counts = {
+            "n_words": F.size(read["words"]),
+            "word_chars": left(SPACES),
+            "n_symbols": left(r"[^#*$%&|<>]+"),
+            "n_dup_lines": F.size(read["lines"]) - F.size(F.array_distinct(read["lines"])),
+            "n_repeat_words": _repeated_words(read["words"]),
+            "n_capitals": left(r"[^A-Z!]+"),
+        }
+        return F.struct(*(c.cast("long").alias(name) for name, c in counts.items()))
+
+    return _with(F.struct(words.alias("words"), lines.alias("lines")), counted)
+
+
+def text_statistics(docs: DataFrame) -> DataFrame:
+    """docs with the counts of :func:`statistics_of` for its ``text`` in one column, ``statistics``."""
+    return docs.withColumn("statistics", statistics_of(F.col("text")))
 
 
-def features(statistics: str = "statistics") -> dict[str, Column]:
+def features(statistics: Column) -> dict[str, Column]:
     """What rules may set thresholds on, all between documents of any length comparable."""
-    s = lambda name: F.col(f"{statistics}.{name}")
-    share = lambda part, whole: F.when(s(whole) > 0, s(part) / s(whole)).otherwise(0.0)
+    share = lambda part, whole: F.when(statistics[whole] > 0, statistics[part] / statistics[whole]).otherwise(0.0)
     return {
-        "n_words": s("n_words").cast("double"),
+        "n_words": statistics["n_words"].cast("double"),
         "chars_per_word": share("word_chars", "n_words"),
         "symbols_per_word": share("n_symbols", "n_words"),
         "dup_lines_per_word": share("n_dup_lines", "n_words"),
@@ -185,23 +190,28 @@ def _prune(rows: DataFrame, names: list[str], rule: tuple[Condition, ...]) -> tu
     return rule[: 1 - max(scored)[2]] if scored else ()
 
 
-def learn_rules(measured: DataFrame, labels: DataFrame, labelled_rows: int = LABELLED_ROWS) -> DecisionList:
-    """A decision list from measured (doc_id, statistics) and labels (doc_id, quality, 0 for low).
+def _picked(labels: DataFrame, rows: int) -> DataFrame:
+    """(order, doc_id, low) of the labelled documents to learn from, at most ``rows``, picked by a hash of their id."""
+    known = labels.where("doc_id IS NOT NULL AND quality IS NOT NULL").select(
+        F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)).alias("order"), "doc_id", (F.col("quality") == 0).alias("low")
+    )
+    # Hashes are even, so little more than the wanted rows are sorted.
+    share = min(1.0, 1.2 * rows / max(known.count(), 1))
+    return known.where(F.col("order") <= int(share * (1 << 30))).orderBy("order", "doc_id", "low").limit(rows)
+
 
-    At most ``labelled_rows`` labelled documents are used, picked by a hash of
-    their id. Rows with a null label are left out. Without labels of both kinds the
-    list is empty.
+def learn_rules(docs: DataFrame, labels: DataFrame, labelled_rows: int = LABELLED_ROWS) -> DecisionList:
+    """A decision list from docs (doc_id, text) and labels (doc_id, quality, 0 for low).
+
+    At most ``labelled_rows`` labels are used, picked by a hash of their doc_id;
+    only the documents they name are measured. Rows with a null label are left
+    out. Without labels of both kinds the list is empty.
     """
-    columns = features()
+    picked = F.broadcast(_picked(labels, labelled_rows))
+    labelled = text_statistics(docs.select("doc_id", "text").join(picked, "doc_id"))
+    columns = features(F.col("statistics"))
     names = list(columns)
-    order = F.xxhash64("doc_id")
-    rows = stored(
-        measured.join(labels.select("doc_id", "quality").where("quality IS NOT NULL"), "doc_id")
-        .select(order.alias("order"), (F.col("quality") == 0).alias("low"), *(c.alias(n) for n, c in columns.items()))
-        .orderBy("order")
-        .limit(labelled_rows),
-        "labelled",
-    )
+    rows = stored(labelled.select("order", "low", *(c.alias(n) for n, c in columns.items())), "labelled")
     steps = [k / _BINS for k in range(1, _BINS)]
     # Thresholds come from both kinds of documents, as low quality is the rarer one.
     quantiles = [rows.where(kind).agg(*(F.percentile_approx(n, steps) for n in names)).first() for kind in ("low", "NOT low")]
@@ -217,10 +227,10 @@ def learn_rules(measured: DataFrame, labels: DataFrame, labelled_rows: int = LAB
     return DecisionList(tuple(rules))
 
 
-def base_failed(statistics: str = "statistics") -> Column:
+def base_failed(statistics: Column) -> Column:
     """Too short, or more than half of it repeats itself."""
-    n_words, repeated = F.col(f"{statistics}.n_words"), F.col(f"{statistics}.n_repeat_words")
-    return (n_words < 50) | (100 * repeated > 50 * n_words)
+    n_words = statistics["n_words"]
+    return (n_words < 50) | (100 * statistics["n_repeat_words"] > 50 * n_words)
 
 
 def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -229,7 +239,16 @@ def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     Every row of docs (doc_id, text, ...) is judged. Columns of docs that have
     one of these names are replaced. Null and empty texts have no words and so fail.
     """
-    measured = stored(text_statistics(docs), "statistics")
-    rules = learn_rules(measured, labels)
-    judged = measured.withColumns({"base_failed": base_failed(), "rule": rules.rule_number(features())})
+    rules = learn_rules(docs, labels)
+    statistics = F.col("statistics")
+    judged = text_statistics(docs).withColumns(
+        {"base_failed": base_failed(statistics), "rule": rules.rule_number(features(statistics))}
+    )
     return judged.withColumn("kept", ~F.col("base_failed") & F.col("rule").isNull())
+
+
+def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows of docs that :func:`judge_quality` keeps, in one pass and with no column added or changed."""
+    rules = learn_rules(docs, labels)
+    kept = lambda s: ~base_failed(s) & rules.rule_number(features(s)).isNull()
+    return docs.where(_with(statistics_of(F.col("text")), kept))

@@ -90,7 +90,8 @@ def _collect_sets(batches: Iterable[pa.RecordBatch], shingle: int) -> Iterator[p
 
 def collected_sets(docs: DataFrame, named: DataFrame, shingle: int) -> DataFrame:
     """(rep, shingles) for the documents that ``named`` (rep, ...) names."""
-    named = named.select(F.col("rep").alias("doc_id")).distinct()
+    # Stored, so that Spark knows how few they are before it decides whether to move the texts.
+    named = stored(named.select(F.col("rep").alias("doc_id")).distinct(), "named")
     return docs.join(named, "doc_id", "left_semi").select("doc_id", "text").mapInArrow(
         partial(_collect_sets, shingle=shingle), "rep long, shingles array<long>"
     )

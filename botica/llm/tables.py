@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from contextvars import ContextVar
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from botica.session import new_work_dir
 
 
+#: Folders made since the innermost call of :func:`stored_alone` began.
+_folders: ContextVar[list[str] | None] = ContextVar("folders", default=None)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
@@ -18,9 +25,26 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     Later steps start from the files: lost executors cost no earlier work, and
     a result that is used twice is computed once.
     """
-    path = f"{new_work_dir(df.sparkSession, 'llm')}/{name}"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    folder = new_work_dir(df.sparkSession, "llm")
+    if _folders.get() is not None:
+        _folders.get().append(folder)
+    df.write.parquet(f"{folder}/{name}")
+    return df.sparkSession.read.schema(df.schema).parquet(f"{folder}/{name}")
+
+
+def stored_alone(spark: SparkSession, name: str, make: Callable[[], DataFrame]) -> DataFrame:
+    """Stores what ``make`` returns, then removes the tables that were stored on the way to it."""
+    outer = _folders.set([])
+    try:
+        result = make()
+        passed = _folders.get()
+    finally:
+        _folders.reset(outer)
+    result = stored(result, name)
+    for folder in passed:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+    return result
 
 
 def most_frequent(counted: DataFrame, column: str, rows: int) -> DataFrame:
