@@ -15,29 +15,33 @@ from botica.llm.tables import read_table, stored
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drops documents that are too short, repeat themselves or fall under a learned rule."""
-    judged = quality_rules.judge_quality(docs, read_table(spark, data_dir, "labels"))
-    return judged.where("kept").select(docs.columns)
+    """Drops documents that are too short, repeat themselves or fall under a learned rule.
+
+    Null and empty texts are too short. Each row is judged by itself, with or without a doc_id.
+    """
+    return quality_rules.good_documents(docs, read_table(spark, data_dir, "labels"))
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near-copies."""
-    copies = near_duplicates.near_duplicates(docs).where("NOT kept").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Keeps the document with the smallest id of each group of near-copies.
+
+    A row that repeats doc_id and text is kept once. Rows without a doc_id or a word are kept.
+    """
+    return near_duplicates.without_copies(docs)
 
 
 def keep_unleaked(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drops documents that hold a benchmark item."""
+    """Drops every row whose text holds a benchmark item, with or without a doc_id."""
     return contamination.without_contaminated(docs, read_table(spark, data_dir, "benchmark"))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Replaces emails, addresses, card and phone numbers by their kind."""
+    """Replaces emails, addresses, card and phone numbers by their kind; a null text stays null."""
     return personal_data.mask_personal_data(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """(doc_id, ids) of every document."""
+    """(doc_id, ids) of every row; a null or empty text has no ids."""
     return bpe.encode(docs, tokenizer(BYTE_TOKENIZER))
 
 
