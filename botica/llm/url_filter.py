@@ -23,6 +23,10 @@ _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)(\?[^#]*)?"
 
 
+#: What may stand for a character of a url in an attribute.
+ENTITIES = {"&(quot|#34);": '"', "&(apos|#39);": "'", "&(lt|#60);": "<", "&(gt|#62);": ">", "&(amp|#38);": "&"}
+
+
 def host_of(url: Column) -> Column:
     """What stands between the first :// and the path, with A-Z lower-cased; empty if there is no ://."""
     return F.translate(F.coalesce(F.regexp_extract(url, _PARTS, 1), F.lit("")), _UPPER, _UPPER.lower())
@@ -72,11 +76,18 @@ def absolute_url(source: Column, target: Column) -> Column:
     )
 
 
+def unescaped(text: Column) -> Column:
+    """An attribute value as it reads in HTML; the ampersand comes last, so nothing is decoded twice."""
+    for entity, character in ENTITIES.items():
+        text = F.regexp_replace(text, entity, character)
+    return text
+
+
 def page_links(pages: DataFrame) -> DataFrame:
     """(source, target) urls of the canonical link and the refresh redirect in each page's html."""
     targets = F.array(F.regexp_extract("html", _CANONICAL, 1), F.regexp_extract("html", _REFRESH, 1))
     found = pages.select(F.col("url").alias("source"), F.explode(targets).alias("target")).where("target != ''")
-    absolute = absolute_url(F.col("source"), F.col("target"))
+    absolute = absolute_url(F.col("source"), unescaped(F.col("target")))
     return found.select("source", absolute.alias("target")).where("source IS NOT NULL AND target IS NOT NULL")
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from botica.llm import context_mixing, quality_rules
 from botica.llm.personal_data import disguised_spans, mask_personal_data, plain_spans
-from botica.llm.url_filter import absolute_url, judge_pages
+from botica.llm.url_filter import absolute_url, judge_pages, page_links
 
 RULES = [("com", "/", "allow"), ("shop.com", "/en/", "block"), ("net", "/es/", "block")]
 
@@ -68,6 +68,12 @@ def test_relative_links_lead_to_pages_of_the_same_site(spark):
     assert {r.page_id: r.verdict for r in judged} == {1: "block", 2: "allow"}
 
 
+def test_entities_in_links_are_decoded(spark):
+    link = '<link rel="canonical" href="http://q.net/es/?a=1&amp;b=2&#38;c=&amp;lt;">'
+    pages = spark.createDataFrame([("http://r.org/1", link)], "url string, html string")
+    assert [r.target for r in page_links(pages).collect()] == ["http://q.net/es/?a=1&b=2&c=&lt;"]
+
+
 def test_statistics_of_texts(spark):
     texts = [None, "", "a b c a b c", "x  y\n# z\n\nx  y\n \n", "a a a a", "é|é $"]
     docs = spark.createDataFrame([(i, t, 1) for i, t in enumerate(texts)], "doc_id long, text string, kept int")
