@@ -98,9 +98,13 @@ def collected_sets(docs: DataFrame, named: DataFrame, shingle: int) -> DataFrame
 
 
 def _with_sets(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    left = sets.select(F.col("rep").alias("a"), F.col("shingles").alias("set_a"))
-    right = sets.select(F.col("rep").alias("b"), F.col("shingles").alias("set_b"))
-    return pairs.join(left, "a").join(right, "b")
+    """The distinct pairs (a, b) with both sets."""
+    # Stored, so that Spark knows how few they are: then only the sets they name are moved.
+    pairs = stored(pairs.select("a", "b").distinct(), "pairs")
+    left, right = (
+        pairs.join(sets.select(F.col("rep").alias(x), F.col("shingles").alias(f"set_{x}")), x) for x in "ab"
+    )
+    return left.join(right, ["a", "b"])
 
 
 def _similar(shared: Column, total: Column, percent: int) -> Column:
