@@ -1,8 +1,8 @@
 """Word shingle sets, and the similar ones among candidates that share a bucket.
 
 A bucket may hold a large share of all sets, so it is not expanded into its
-pairs. In a small bucket every two members are compared. In a large one all are
-compared with one hub, the member that meets most others, which links most copies
+pairs. Where few members are not linked to the rest yet, these are compared with every
+other. Elsewhere all are compared with one hub, the member that meets most others, which links most copies
 of a page. Sets that are not linked to their hub stay open, and how they differ from it
 tells what else they can be similar to. Say x is open and h its hub:
 
@@ -13,8 +13,9 @@ tells what else they can be similar to. Say x is open and h its hub:
   the next round. Copies that were each edited in their own way share none, however
   many there are.
 
-Hubs follow one fixed order, so the rounds come to an end; the size up to which a
-bucket counts as small grows with each, so there are few.
+Only sets that no chain of links ties together yet are compared, so a family whose members
+are mostly linked costs little in later rounds. Hubs follow one fixed order, so the rounds
+come to an end; how many members count as few grows with each, so there are not many.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from botica.llm.buffers import (
@@ -45,7 +46,7 @@ from botica.llm.tables import stored
 #: Columns that are equal for equal sets.
 IDENTITY = ["n_shingles", "set_a", "set_b"]
 
-#: Buckets of up to so many members are compared pair by pair.
+#: Buckets in which up to so many members are still to be linked compare those with all others.
 PAIRED = 8
 
 
@@ -170,15 +171,46 @@ def _pairs_of_smaller(groups: DataFrame, percent: int) -> DataFrame:
 
 
 def _buckets_of_added(groups: DataFrame, percent: int) -> DataFrame:
-    """Buckets (bucket, rep, opened) of sets that share an element which their hub lacks, one of them being open."""
+    """Buckets (bucket, rep) of sets that share an element which their hub lacks, one of them being open."""
     one = 100 + percent
     opened = F.col("short") > 0
     must_share = F.ceil(F.when(opened, F.col("short") - F.col("smallest")).otherwise(F.col("nearest") - F.col("smaller")) / one)
-    first = F.greatest(F.size("added") - F.greatest(must_share, F.lit(1)) + 1, F.lit(0)).cast("int")
-    added = groups.select("a", "b", opened.alias("opened"), F.explode(F.slice("added", 1, first)).alias("edit"))
+    # Elements that no other member has come first, then the others by how many have them: a set
+    # can do without as many of the last as it must share, less one.
+    spare = F.greatest(must_share, F.lit(1)) - 1
+    added = groups.select("a", "b", opened.alias("opened"), spare.alias("spare"), F.explode("added").alias("edit"))
+    holders = added.groupBy("b", "edit").agg(F.count(F.lit(1)).alias("holders")).where("holders > 1")
+    common_last = Window.partitionBy("b", "a").orderBy(F.desc("holders"), F.desc("edit"))
+    added = added.join(holders, ["b", "edit"]).withColumn("place", F.row_number().over(common_last)).where("place > spare")
     added = added.select(F.xxhash64("b", "edit").alias("bucket"), F.col("a").alias("rep"), "opened")
     worth = added.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.bool_or("opened").alias("opened"))
-    return added.join(worth.where("n > 1 AND opened").select("bucket"), "bucket", "left_semi")
+    return added.join(worth.where("n > 1 AND opened").select("bucket"), "bucket", "left_semi").drop("opened")
+
+
+def _different_buckets(ranked: DataFrame) -> DataFrame:
+    """(bucket, hub, largest) of buckets with members still to link, one for all that hold the same.
+
+    Versions of a page that share a paragraph share all its shingles, and so meet in many equal buckets.
+    """
+    member = F.xxhash64("rep")
+    halves = [F.shiftright(member, 32), member.bitwiseAND(F.lit((1 << 32) - 1))]
+    buckets = ranked.groupBy("bucket").agg(
+        F.count(F.lit(1)).alias("in_bucket"),
+        F.max(F.struct("company", "rep")).alias("hub"),
+        F.max(F.struct("size", "component")).alias("largest"),
+        F.min("component").alias("lowest"),
+        F.max("component").alias("highest"),
+        *(F.sum(half).alias(f"members_{i}") for i, half in enumerate(halves)),
+    )
+    same = buckets.where("lowest < highest").groupBy("in_bucket", "hub", "largest", "members_0", "members_1")
+    return same.agg(F.min("bucket").alias("bucket")).select("bucket", "hub", "largest")
+
+
+def _components_so_far(links: list[DataFrame]) -> DataFrame:
+    """(rep, component, size) of all sets that have a link."""
+    found = stored(connected_components(reduce(DataFrame.unionByName, links)), "components")
+    sizes = found.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    return found.join(sizes, "component").withColumnRenamed("node", "rep")
 
 
 def links_in_buckets(
@@ -196,22 +228,25 @@ def links_in_buckets(
     sizes = sets.groupBy("rep").agg(F.max(F.size("shingles")).alias("n_shingles"))
     known = stored(company.join(sizes, "rep"), "company")
     likely = likely or (lambda pairs: pairs)
-    members, links, paired = buckets.select("bucket", "rep", F.lit(True).alias("opened")), [], PAIRED
+    alone = {"component": F.col("rep"), "size": F.lit(1).cast("long")}
+    members, links, paired = buckets.select("bucket", "rep").withColumns(alone), [], PAIRED
     while True:
         ranked = _by_size(members.join(known, "rep"), percent)
-        hubs = ranked.groupBy("bucket").agg(
-            F.count(F.lit(1)).alias("in_bucket"), F.max(F.struct("company", "rep")).alias("hub")
-        )
-        placed = stored(
-            ranked.select("bucket", "rep", "opened").join(hubs.where("in_bucket > 1"), "bucket"), "placed"
+        placed = stored(ranked.select("bucket", "rep", "component").join(_different_buckets(ranked), "bucket"), "placed")
+        # Two sets that are not linked yet can't both be in the largest component.
+        outside = placed.where("component != largest.component")
+        to_link = outside.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"))
+        few = placed.join(to_link.where(F.col("n") <= paired), "bucket").select("bucket", "rep", "component")
+        outside = outside.select("bucket", F.col("rep").alias("other"), F.col("component").alias("other_component"))
+        pairs = (
+            few.join(outside, "bucket")
+            .where("component != other_component")
+            .select(F.least("rep", "other").alias("a"), F.greatest("rep", "other").alias("b"))
         )
-        few = placed.where(F.col("in_bucket") <= paired)
-        others = few.select("bucket", F.col("rep").alias("b"), F.col("opened").alias("opened_b"))
-        pairs = few.withColumnRenamed("rep", "a").join(others, "bucket").where("a < b AND (opened OR opened_b)")
-        links.append(stored(similar_pairs(likely(pairs.select("a", "b").distinct()), sets, percent), "links"))
+        links.append(stored(similar_pairs(likely(pairs.distinct()), sets, percent), "links"))
         # A hub that has a hub of its own in another bucket passes its members on, so that a
         # group of copies gathers around few hubs.
-        many = placed.where(F.col("in_bucket") > paired)
+        many = placed.join(to_link.where(F.col("n") > paired), "bucket")
         leaders = many.groupBy(F.col("rep").alias("first")).agg(F.max("hub").alias("leader"))
         with_hubs = (
             many.select(F.col("rep").alias("a"), F.col("hub.rep").alias("first"))
@@ -225,6 +260,8 @@ def links_in_buckets(
         members = stored(_buckets_of_added(groups, percent), "buckets")
         if members.isEmpty():
             return reduce(DataFrame.unionByName, links)
+        linked = {name: F.coalesce(name, value) for name, value in alone.items()}
+        members = members.join(_components_so_far(links), "rep", "left").withColumns(linked)
         paired *= 2
 
 
