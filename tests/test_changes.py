@@ -1,4 +1,5 @@
 import datetime as dt
+import re
 from decimal import Decimal as D
 
 from pyspark.sql import Row
@@ -7,6 +8,7 @@ from botica.operators.changes import append_new_orders, apply_order_changes, del
 from botica.operators.quality import validation_summary, violating_rows
 from botica import schemas
 from tests.builders import d, table
+from tests.test_plans import plan_text
 
 
 def test_orders_as_of_reads_the_moment_in_utc(spark):
@@ -64,6 +66,13 @@ def test_the_last_change_of_an_order_wins(spark):
     ]
 
 
+def test_merging_orders_sorts_them_and_builds_no_hash_table_of_rows(spark):
+    orders = spark.createDataFrame([order(1), order(1), order(2)], schemas.ORDERS)
+    snapshot, _ = apply_order_changes(orders, order_feed(spark, [("UPDATE", order(1), order(1, status="PAGADO"))]))
+    plan = plan_text(snapshot)
+    assert not re.search(r"HashAggregate\(keys=\[[^\]]*customer_id", plan) and "SortMergeJoin" not in plan
+
+
 def test_new_orders_are_accepted_or_rejected_with_all_reasons(spark):
     orders = spark.createDataFrame([order(1)], schemas.ORDERS)
     customers = table(spark, "customers", [(1, "1", "A", "B", None, None, None)])
