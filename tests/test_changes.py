@@ -4,7 +4,7 @@ from decimal import Decimal as D
 
 from pyspark.sql import Row
 
-from botica.operators.changes import append_new_orders, apply_order_changes, delete_orders, orders_as_of
+from botica.operators.changes import append_new_orders, apply_line_changes, apply_order_changes, delete_orders, orders_as_of
 from botica.operators.quality import validation_summary, violating_rows
 from botica import schemas
 from tests.builders import d, table
@@ -73,6 +73,28 @@ def test_merging_orders_sorts_them_and_builds_no_hash_table_of_rows(spark):
     assert not re.search(r"HashAggregate\(keys=\[[^\]]*customer_id", plan) and "SortMergeJoin" not in plan
 
 
+def line_feed(spark, changes):
+    """A made-up change feed of (op, line before, line after), numbered from 1."""
+    at = dt.datetime(2022, 1, 1)
+    return table(
+        spark,
+        "change_feed",
+        [(i + 1, schemas.TABLE_LINES, op, None, None, old, new, "ana", at) for i, (op, old, new) in enumerate(changes)],
+    )
+
+
+def line(line_id, quantity=1):
+    return Row(line_id=line_id, order_id=1, product_id=1, unit_price=None, tax_rate=None, quantity=quantity, total=None)
+
+
+def test_merging_lines_sorts_them_and_builds_no_hash_table_of_rows(spark):
+    lines = spark.createDataFrame([line(1), line(1), line(2)], schemas.ORDER_LINES)
+    snapshot, _ = apply_line_changes(lines, line_feed(spark, [("UPDATE", line(1), line(1, 5))]))
+    assert sorted((r.line_id, r.quantity) for r in snapshot.collect()) == [(1, 5), (2, 1)]
+    plan = plan_text(snapshot)
+    assert not re.search(r"HashAggregate\(keys=\[[^\]]*product_id", plan) and "SortMergeJoin" not in plan
+
+
 def test_new_orders_are_accepted_or_rejected_with_all_reasons(spark):
     orders = spark.createDataFrame([order(1)], schemas.ORDERS)
     customers = table(spark, "customers", [(1, "1", "A", "B", None, None, None)])
