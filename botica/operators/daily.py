@@ -13,13 +13,14 @@ from botica.operators.changes import APPLY_LINE_CHANGES_SQL, APPLY_ORDER_CHANGES
 from botica.operators.pricing import ORDER_COLUMNS, order_line_sums
 
 
-def substituted_new_lines(
-    lines: DataFrame, applied: DataFrame, products: DataFrame, product_families: DataFrame
-) -> DataFrame:
-    """Lines whose deciding change inserted them take a substitute if their product is out of stock."""
-    new = applied.where("op = 'INSERT'").select("after.line_id").where("line_id IS NOT NULL")
-    swapped = substitute_out_of_stock(lines.join(new, "line_id", "left_semi"), products, product_families)
-    return lines.join(new, "line_id", "left_anti").unionByName(swapped.select(*lines.columns))
+def substituted_new_lines(lines: DataFrame, products: DataFrame, product_families: DataFrame) -> DataFrame:
+    """Lines whose deciding change inserted them take a substitute if their product is out of stock.
+
+    ``lines`` carry that change's ``op`` (see :func:`botica.operators.changes.apply_changes`).
+    """
+    new = F.col("op").eqNullSafe("INSERT")
+    swapped = substitute_out_of_stock(lines.where(new), products, product_families)
+    return lines.where(~new).unionByName(swapped.select(*lines.columns)).drop("op")
 
 
 def totalled_orders(orders: DataFrame, priced_lines: DataFrame, customers: DataFrame) -> DataFrame:

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from botica import schemas
-from botica.functions.rows import conflicting_rows, row_versions
 from botica.operators import (
     appends,
     audit,
@@ -87,16 +86,15 @@ def process_order_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     t = Tables(spark, data_dir)
     out = new_work_dir(spark, "process_order_changes")
-    orders, _ = changes.apply_order_changes(t.order_headers, t.changes)
-    lines, applied = changes.apply_line_changes(t.order_lines, t.changes)
+    orders, _ = changes.apply_order_changes(t.order_headers, t.changes, marked=True)
+    lines, _ = changes.apply_line_changes(t.order_lines, t.changes, marked=True)
     valid = {}
     for name, key, merged in (("order_headers", "order_id", orders), ("order_lines", "line_id", lines)):
         merged.where(F.col(key).isNotNull()).write.parquet(f"{out}/merged/{name}")
         merged = spark.read.schema(merged.schema).parquet(f"{out}/merged/{name}")
-        versions = row_versions(merged, key)
-        conflicting_rows(merged, versions, key).write.parquet(f"{out}/quarantine/{name}")
-        valid[name] = versions.where("agrees").drop("agrees")
-    current = daily.substituted_new_lines(valid["order_lines"], applied, t.products, t.product_families)
+        merged.where("NOT agrees").drop("agrees", "op").write.parquet(f"{out}/quarantine/{name}")
+        valid[name] = merged.where("agrees").drop("agrees")
+    current = daily.substituted_new_lines(valid["order_lines"], t.products, t.product_families)
     pricing.price_order_lines(current, t.rates).write.parquet(f"{out}/order_lines")
     priced = spark.read.parquet(f"{out}/order_lines")
     daily.totalled_orders(valid["order_headers"], priced, t.customers).write.parquet(f"{out}/orders")

@@ -95,6 +95,15 @@ def test_merging_lines_sorts_them_and_builds_no_hash_table_of_rows(spark):
     assert not re.search(r"HashAggregate\(keys=\[[^\]]*product_id", plan) and "SortMergeJoin" not in plan
 
 
+def test_merged_rows_tell_new_lines_and_conflicts(spark):
+    lines = spark.createDataFrame([line(1), line(1), line(2), line(2, 7), line(3)], schemas.ORDER_LINES)
+    feed = line_feed(spark, [("UPDATE", line(3), line(3, 5)), ("INSERT", None, line(4))])
+    merged, _ = apply_line_changes(lines, feed, marked=True)
+    assert sorted((r.line_id, r.quantity, r.op, r.agrees) for r in merged.collect()) == [
+        (1, 1, None, True), (2, 1, None, False), (2, 7, None, False), (3, 5, "UPDATE", True), (4, 1, "INSERT", True),
+    ]
+
+
 def test_new_orders_are_accepted_or_rejected_with_all_reasons(spark):
     orders = spark.createDataFrame([order(1)], schemas.ORDERS)
     customers = table(spark, "customers", [(1, "1", "A", "B", None, None, None)])
