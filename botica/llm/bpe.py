@@ -63,7 +63,8 @@ def piece_ids(content: str, lexicon: str) -> PieceMemory:
 
     def ids_of(pieces: list[str]) -> list:
         places = compiled.find([p.encode() for p in pieces]).tolist()
-        return [compiled.ids(k) if k >= 0 else vocab.merge(p) for p, k in zip(pieces, places, strict=True)]
+        merged = iter(vocab.merge_all([p for p, k in zip(pieces, places, strict=True) if k < 0]))
+        return [compiled.ids(k).tolist() if k >= 0 else next(merged) for k in places]
 
     return PieceMemory(ids_of)
 

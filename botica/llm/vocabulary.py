@@ -14,6 +14,7 @@ import json
 import re
 import unicodedata
 from functools import cached_property, lru_cache
+from itertools import chain, repeat
 
 import numpy as np
 import pandas as pd
@@ -106,6 +107,25 @@ class Vocabulary:
         letters = piece.encode().decode("latin-1").translate(self._letters)
         return [token.id for token in self._library.model.tokenize(letters)] if letters else []
 
+    @cached_property
+    def _letter_points(self) -> np.ndarray:
+        """The code point of the letter that stands for each byte."""
+        return np.array([ord(self._letters[byte]) for byte in range(256)], "<u4")
+
+    def merge_all(self, pieces: list[str]) -> list[list[int]]:
+        """The ids of each piece as :meth:`merge` gives them, with all bytes turned to letters at once."""
+        if not pieces:
+            return []
+        # No piece holds the byte 255, as UTF-8 never does.
+        data = np.frombuffer(b"\xff".join([p.encode() for p in pieces]), np.uint8)
+        letters = self._letter_points[data].tobytes().decode("utf-32-le").split(self._letters[255])
+        tokenize = self._library.model.tokenize
+        found = [[token.id for token in tokenize(x)] if x else [] for x in letters]
+        for i, piece in enumerate(pieces):
+            if piece in self.specials:
+                found[i] = [self.specials[piece]]
+        return found
+
     def _normalised_text(self, text: str) -> str:
         if newer_characters().search(text):
             return self._library.normalizer.normalize_str(text)
@@ -207,9 +227,10 @@ class PieceMemory:
         if len(self._rows) > _REMEMBERED:
             self._clear()
         keys = pieces.hashes.tolist()
-        new = [i for i, key in enumerate(keys) if key not in self._rows]
-        if new:
-            first = len(self._rows)
+        rows = np.fromiter(map(self._rows.get, keys, repeat(-1)), np.int64, len(keys))
+        unknown = np.flatnonzero(rows < 0)
+        if len(unknown):
+            first, new = len(self._rows), unknown.tolist()
             found = self._values_of([pieces.string(i) for i in new])
             lengths = np.fromiter(map(len, found), np.int64, len(found))
             ends = np.cumsum(lengths) + self._ends[first]
@@ -217,10 +238,10 @@ class PieceMemory:
                 self._ends = np.concatenate([self._ends, np.zeros_like(self._ends)])
             while len(self._values) < ends[-1]:
                 self._values = np.concatenate([self._values, np.zeros_like(self._values)])
-            self._values[self._ends[first] : ends[-1]] = np.concatenate(found) if ends[-1] > self._ends[first] else []
+            self._values[self._ends[first] : ends[-1]] = np.fromiter(chain.from_iterable(found), np.int32, lengths.sum())
             self._ends[first + 1 : first + 1 + len(new)] = ends
-            self._rows.update((keys[i], first + k) for k, i in enumerate(new))
-        rows = np.fromiter((self._rows[key] for key in keys), np.int64, len(keys))
+            rows[unknown] = np.arange(first, first + len(new))
+            self._rows.update(zip([keys[i] for i in new], range(first, first + len(new)), strict=True))
         return self._values, self._ends[rows], self._ends[rows + 1]
 
     def all_values(self, pieces: Pieces) -> tuple[np.ndarray, np.ndarray]:

@@ -58,6 +58,14 @@ def test_strings_that_no_merge_reaches_are_not_one_token():
     assert "qzqz" not in whole and "the" in whole
 
 
+def test_pieces_merged_together_have_the_same_ids():
+    with open(tokenizer(BYTE_TOKENIZER), encoding="utf-8") as file:
+        vocab = Vocabulary(file.read())
+    pieces = ["the", "<|endoftext|>", "", " Σίσυφος", "\n\n", "ÿ", "漢字😀", "qzxv" * 20]
+    assert vocab.merge_all(pieces) == [vocab.merge(p) for p in pieces]
+    assert vocab.merge_all([]) == []
+
+
 def test_token_files_round_trip(spark, docs, tmp_path):
     _, ids = expected(BYTE_TOKENIZER)
     path = os.path.join(tmp_path, "tokens")
