@@ -3,6 +3,7 @@ from decimal import Decimal as D
 from botica.functions.rows import single_version_rows
 from botica.operators import pricing
 from tests.builders import d, seed_catalog, seed_orders, table
+from tests.test_plans import plan_text
 
 
 def test_seed_lines_are_priced_with_family_rate(spark):
@@ -124,3 +125,10 @@ def test_running_sums_split_across_partitions_match_a_window(spark):
     )
     want = {(r.k, r.o): (r.a, r.b, r.c) for r in want_df.collect()}
     assert got == want
+
+
+def test_lines_are_not_sorted_to_meet_their_price(spark):
+    lines = table(spark, "order_lines", [(1, 1, 1, None, None, 1, None)])
+    rates = spark.createDataFrame([(1, D(2), D(0))], "product_id bigint, price decimal(12,2), tax_rate decimal(5,4)")
+    plan = plan_text(pricing.price_order_lines(lines, rates))
+    assert "ShuffledHashJoin" in plan and "Sort" not in plan
