@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from botica import schemas
 from botica.functions import sql
+from botica.functions.rows import distinct_rows
 from botica.functions.running import running_sums
 from botica.functions.time import month_start
 from botica.operators.pricing import line_total
@@ -201,12 +202,14 @@ PAIR_CHUNK = 1024
 
 
 def order_baskets(orders: DataFrame, lines: DataFrame) -> DataFrame:
-    """The set of distinct non-null products of each order, one row per (order, product)."""
-    return (
+    """The set of distinct non-null products of each order, one row per (order, product).
+
+    Order ids are held in a hash table, so that lines are sorted only once, to find repeated products.
+    """
+    return distinct_rows(
         lines.where(F.col("product_id").isNotNull())
         .select("order_id", "product_id")
-        .join(orders.select("order_id"), "order_id", "left_semi")
-        .distinct()
+        .join(orders.select("order_id").hint("shuffle_hash"), "order_id", "left_semi")
     )
 
 
@@ -224,12 +227,17 @@ def frequently_bought_together(baskets: DataFrame, min_orders: int = 20, chunk:
     and pair of chunks (x <= y): the products of chunk x meet those of
     chunk y in their own join group, each pair exactly once. A usual order
     has one chunk and is joined once.
+
+    Pairs are dealt out before they are counted: most are rare, so counting them
+    where they are formed would fill memory and save little.
     """
     frequent = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= min_orders)
-    kept = baskets.join(frequent.select("product_id"), "product_id", "left_semi")
-    sizes = kept.groupBy("order_id").agg(F.ceil(F.count(F.lit(1)) / F.lit(chunk)).cast("int").alias("_chunks"))
-    chunked = kept.join(sizes, "order_id").withColumn(
-        "_chunk", F.pmod(F.xxhash64("product_id"), F.col("_chunks")).cast("int")
+    kept = baskets.join(frequent.select("product_id").hint("shuffle_hash"), "product_id", "left_semi")
+    size = F.count(F.lit(1)).over(Window.partitionBy("order_id"))
+    chunked = (
+        kept.where(F.col("order_id").isNotNull())
+        .withColumn("_chunks", F.ceil(size / F.lit(chunk)).cast("int"))
+        .withColumn("_chunk", F.pmod(F.xxhash64("product_id"), F.col("_chunks")).cast("int"))
     )
     a = chunked.select(
         "order_id",
@@ -245,7 +253,9 @@ def frequently_bought_together(baskets: DataFrame, min_orders: int = 20, chunk:
     )
     pairs = a.join(b, ["order_id", "_x", "_y"]).where((F.col("_x") < F.col("_y")) | (F.col("_a") < F.col("_b")))
     return (
-        pairs.groupBy(F.least("_a", "_b").alias("product_a"), F.greatest("_a", "_b").alias("product_b"))
+        pairs.select(F.least("_a", "_b").alias("product_a"), F.greatest("_a", "_b").alias("product_b"))
+        .repartition("product_a", "product_b")
+        .groupBy("product_a", "product_b")
         .agg(F.count(F.lit(1)).alias("order_count"))
         .where(F.col("order_count") >= min_orders)
     )

@@ -7,6 +7,7 @@ from collections import Counter
 import pytest
 
 from botica.operators import sales
+from tests.test_plans import plan_text
 
 
 def brute_force_pairs(baskets, min_orders):
@@ -41,3 +42,12 @@ def test_order_baskets_keep_distinct_products_of_known_orders(spark):
     )
     got = sorted(tuple(r) for r in sales.order_baskets(orders, lines).collect())
     assert got == [(1, 7), (2, 8)]
+
+
+def test_baskets_are_sorted_once_and_pairs_counted_after_they_are_dealt_out(spark):
+    orders = spark.createDataFrame([(1,)], "order_id bigint")
+    lines = spark.createDataFrame([(1, 1, 7)], "line_id bigint, order_id bigint, product_id bigint")
+    plan = plan_text(sales.order_baskets(orders, lines))
+    assert "SortMergeJoin" not in plan and "HashAggregate" not in plan
+    pairs = plan_text(sales.frequently_bought_together(basket_frame(spark, {1: [7, 8]})))
+    assert "Aggregate" not in pairs.split("Exchange")[1].split("SortMergeJoin")[0]
