@@ -252,13 +252,11 @@ def frequently_bought_together(baskets: DataFrame, min_orders: int = 20, chunk:
         F.col("_chunk").alias("_y"),
     )
     pairs = a.join(b, ["order_id", "_x", "_y"]).where((F.col("_x") < F.col("_y")) | (F.col("_a") < F.col("_b")))
-    return (
-        pairs.select(F.least("_a", "_b").alias("product_a"), F.greatest("_a", "_b").alias("product_b"))
-        .repartition("product_a", "product_b")
-        .groupBy("product_a", "product_b")
-        .agg(F.count(F.lit(1)).alias("order_count"))
-        .where(F.col("order_count") >= min_orders)
-    )
+    dealt_out = pairs.select(
+        F.least("_a", "_b").alias("product_a"), F.greatest("_a", "_b").alias("product_b")
+    ).repartition("product_a", "product_b")
+    counted = distinct_rows(dealt_out, F.count(F.lit(1)).alias("order_count"))
+    return counted.where(F.col("order_count") >= min_orders)
 
 
 def order_status_by_month(order_totals: DataFrame) -> DataFrame:

@@ -50,4 +50,5 @@ def test_baskets_are_sorted_once_and_pairs_counted_after_they_are_dealt_out(spar
     plan = plan_text(sales.order_baskets(orders, lines))
     assert "SortMergeJoin" not in plan and "HashAggregate" not in plan
     pairs = plan_text(sales.frequently_bought_together(basket_frame(spark, {1: [7, 8]})))
+    assert "HashAggregate" not in pairs.split("Exchange")[0]
     assert "Aggregate" not in pairs.split("Exchange")[1].split("SortMergeJoin")[0]
