@@ -29,7 +29,12 @@ def whole_tokens(vocab: Vocabulary) -> set[str]:
 
 def _count(batches: Iterable[pa.RecordBatch], content: str, whole: set[str]) -> Iterator[pa.RecordBatch]:
     vocab = vocabulary(content)
-    memory = PieceMemory(lambda pieces: [[1 if p in whole else len(vocab.merge(p))] for p in pieces])
+
+    def counts_of(pieces: list[str]) -> list:
+        merged = iter(vocab.merge_all([p for p in pieces if p not in whole]))
+        return [[1 if p in whole else len(next(merged))] for p in pieces]
+
+    memory = PieceMemory(counts_of)
     for rows, piece in batches_of(batches, "text"):
         counts, bounds = memory.all_values(vocab.split(piece))
         sums = np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])

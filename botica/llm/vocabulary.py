@@ -52,12 +52,9 @@ def byte_letters() -> dict[str, int]:
 
 
 @lru_cache
-def newer_characters() -> re.Pattern:
-    """Characters that Python's Unicode tables lack; the library may know a lower case for them."""
-    unknown = [i for i in range(0x110000) if unicodedata.category(chr(i)) == "Cn"]
-    firsts = [i for i, before in zip(unknown, [-1, *unknown], strict=False) if i != before + 1]
-    lasts = [i for i, after in zip(unknown, [*unknown[1:], -1], strict=True) if i != after - 1]
-    return re.compile("[" + "".join(f"{chr(a)}-{chr(b)}" for a, b in zip(firsts, lasts, strict=True)) + "]")
+def newer_characters() -> np.ndarray:
+    """For every code point whether Python's Unicode tables lack it; the library may know a lower case for it."""
+    return np.array([unicodedata.category(chr(i)) == "Cn" for i in range(0x110000)])
 
 
 def _is_at(points: np.ndarray, at: np.ndarray, text: str, borders: np.ndarray) -> np.ndarray:
@@ -127,7 +124,7 @@ class Vocabulary:
         return found
 
     def _normalised_text(self, text: str) -> str:
-        if newer_characters().search(text):
+        if newer_characters()[np.frombuffer(text.encode("utf-32-le"), "<u4")].any():
             return self._library.normalizer.normalize_str(text)
         # Lower-casing goes character by character: no final form of sigma.
         return unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()

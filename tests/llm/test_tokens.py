@@ -1,11 +1,14 @@
 import json
 import os
+import time
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from botica.llm import bpe, token_counts, token_files
+from botica.llm.buffers import text_slices
 from botica.llm.jobs import BYTE_TOKENIZER, WORD_TOKENIZER, tokenizer
 from botica.llm.lexicon import Lexicon, compile_lexicon
 from botica.llm.vocabulary import Vocabulary
@@ -46,6 +49,23 @@ def test_token_counts_equal_the_library(docs):
         assert row.n_bytes == len((TEXTS[row.doc_id] or "").encode())
 
 
+def test_texts_with_accents_are_split_nearly_as_fast_as_plain_ones():
+    with open(tokenizer(WORD_TOKENIZER), encoding="utf-8") as file:
+        vocab = Vocabulary(file.read())
+
+    def seconds(text):
+        (piece,) = text_slices(pa.array([text]), 1 << 22)
+        taken = []
+        for _ in range(4):
+            began = time.process_time()
+            vocab.split(piece)
+            taken.append(time.process_time() - began)
+        return min(taken)
+
+    plain = "plain words of a text " * 40_000
+    assert seconds(plain + "é") < 5 * seconds(plain)
+
+
 def test_strings_that_no_merge_reaches_are_not_one_token():
     with open(tokenizer(WORD_TOKENIZER), encoding="utf-8") as file:
         changed = json.load(file)
