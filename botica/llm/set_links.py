@@ -49,6 +49,11 @@ IDENTITY = ["n_shingles", "set_a", "set_b"]
 #: Buckets in which up to so many members are still to be linked compare those with all others.
 PAIRED = 8
 
+#: Where pairs can be told apart before their sets are compared, all that are left are formed
+#: once they are so few per set and no bucket has more members to link.
+PAIRS_PER_SET = 32
+LEFT_IN_BUCKET = 256
+
 
 def shingle_sets(piece: TextSlice, shingle: int) -> tuple[np.ndarray, np.ndarray]:
     """Distinct 48-bit shingle hashes of every text, ascending within a text, and their bounds.
@@ -206,6 +211,14 @@ def _different_buckets(ranked: DataFrame) -> DataFrame:
     return same.agg(F.min("bucket").alias("bucket")).select("bucket", "hub", "largest")
 
 
+def _few_pairs_left(placed: DataFrame, sets: int) -> bool:
+    """Whether the pairs of members still to link with all others of their buckets are few for so many sets."""
+    to_link = F.count(F.when(F.col("component") != F.col("largest.component"), 1))
+    buckets = placed.groupBy("bucket").agg(to_link.alias("n"), F.count(F.lit(1)).alias("size"))
+    most, pairs = buckets.agg(F.max("n"), F.sum(F.col("n") * F.col("size"))).first()
+    return most is None or (most <= LEFT_IN_BUCKET and pairs <= PAIRS_PER_SET * sets)
+
+
 def _components_so_far(links: list[DataFrame]) -> DataFrame:
     """(rep, component, size) of all sets that have a link."""
     found = stored(connected_components(reduce(DataFrame.unionByName, links)), "components")
@@ -221,29 +234,39 @@ def links_in_buckets(
     buckets is (bucket, rep) and sets (rep, shingles), both stored and without
     nulls. Two sets are similar if 100 * |intersection| >= percent * |union|. Not every
     similar pair is returned, but the components are those of all such pairs.
-    ``likely`` may drop pairs (a, b) before they are compared.
+    ``likely`` may drop pairs (a, b) before they are compared; with it the last
+    pairs are all formed at once, which saves rounds that find few links.
     """
     crowds = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"))
     company = buckets.join(crowds, "bucket").groupBy("rep").agg(F.sum("n").alias("company"))
-    sizes = sets.groupBy("rep").agg(F.max(F.size("shingles")).alias("n_shingles"))
+    size = F.size("shingles")
+    sizes = sets.groupBy("rep").agg(F.max(size).alias("n_shingles"), F.min(size).alias("n_least"))
     known = stored(company.join(sizes, "rep"), "company")
+    known_sets = known.count() if likely else 0
     likely = likely or (lambda pairs: pairs)
     alone = {"component": F.col("rep"), "size": F.lit(1).cast("long")}
     members, links, paired = buckets.select("bucket", "rep").withColumns(alone), [], PAIRED
     while True:
         ranked = _by_size(members.join(known, "rep"), percent)
-        placed = stored(ranked.select("bucket", "rep", "component").join(_different_buckets(ranked), "bucket"), "placed")
+        sized = ranked.select("bucket", "rep", "component", "n_shingles", "n_least")
+        placed = stored(sized.join(_different_buckets(ranked), "bucket"), "placed")
         # Two sets that are not linked yet can't both be in the largest component.
         outside = placed.where("component != largest.component")
         to_link = outside.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"))
-        few = placed.join(to_link.where(F.col("n") <= paired), "bucket").select("bucket", "rep", "component")
-        outside = outside.select("bucket", F.col("rep").alias("other"), F.col("component").alias("other_component"))
+        last = known_sets > 0 and _few_pairs_left(placed, known_sets)
+        few = placed.join(to_link if last else to_link.where(F.col("n") <= paired), "bucket")
+        few = few.select("bucket", "rep", "component", "n_shingles", "n_least")
+        outside = outside.select("bucket", *(F.col(c).alias(f"other_{c}") for c in few.columns[1:]))
         pairs = (
             few.join(outside, "bucket")
             .where("component != other_component")
-            .select(F.least("rep", "other").alias("a"), F.greatest("rep", "other").alias("b"))
+            .where(100 * F.col("n_shingles") >= percent * F.col("other_n_least"))
+            .where(100 * F.col("other_n_shingles") >= percent * F.col("n_least"))
+            .select(F.least("rep", "other_rep").alias("a"), F.greatest("rep", "other_rep").alias("b"))
         )
         links.append(stored(similar_pairs(likely(pairs.distinct()), sets, percent), "links"))
+        if last:
+            return reduce(DataFrame.unionByName, links)
         # A hub that has a hub of its own in another bucket passes its members on, so that a
         # group of copies gathers around few hubs.
         many = placed.join(to_link.where(F.col("n") > paired), "bucket")

@@ -4,6 +4,7 @@ from itertools import combinations
 
 import pytest
 
+from botica.llm import set_links
 from botica.llm.components import connected_components
 from botica.llm.contamination import contaminated, without_contaminated
 from botica.llm.near_duplicates import likely_pairs, near_duplicates
@@ -96,6 +97,25 @@ def test_a_bucket_of_many_sets_is_linked_completely(spark):
     assert found == components(sets, similar)
 
 
+def test_the_last_pairs_are_compared_at_once(spark, monkeypatch):
+    # Copies that each lack a few elements of one set, and have some of their own that others share.
+    rng = random.Random(8)
+    sets = {i: set(rng.sample(range(100), 88)) | set(rng.sample(range(100, 130), 6)) for i in range(1, 15)}
+    steps = []
+
+    def counted(df, name, store=set_links.stored):
+        steps.append(name)
+        return store(df, name)
+
+    monkeypatch.setattr(set_links, "stored", counted)
+    buckets = spark.createDataFrame([(5, i) for i in sets], "bucket long, rep long")
+    shingles = spark.createDataFrame([(i, sorted(s)) for i, s in sets.items()], "rep long, shingles array<long>")
+    links = links_in_buckets(buckets, shingles, 80, likely=lambda pairs: pairs)
+    got = {r.node: r.component for r in connected_components(links).collect()}
+    assert {i: got.get(i, i) for i in sets} == components(sets, similar)
+    assert steps.count("placed") == 1 and "seen-from-hubs" not in steps
+
+
 def test_a_low_estimate_does_not_drop_a_pair(spark):
     # 57 of 256 minima differ, an estimate of 0.70, as some pairs at 0.8 have.
     bits = [int("01" * 32, 2), int("01" * 25, 2), *[0] * 6]
